@@ -25,3 +25,26 @@ def requests_of_kind(change_requests: DataFrame, *kinds: str) -> DataFrame:
     from pyspark.sql import functions as F
 
     return distinct_requests(change_requests.where(F.col("kind").isin(*kinds)))
+
+
+def typed_sql(table: str) -> str:
+    """DuckDB SELECT reading ``table`` as typed_scan does ('' becomes NULL)."""
+    from pyspark.sql import types as T
+
+    from ledgerlake.sources.schemas import SCHEMAS
+
+    cols = [
+        f"NULLIF({f.name}, '') AS {f.name}" if isinstance(f.dataType, T.StringType) else f.name
+        for f in SCHEMAS[table].fields
+    ]
+    return f"SELECT {', '.join(cols)} FROM {table}"
+
+
+def months_between_sql(a: str, b: str) -> str:
+    """DuckDB expression for the bank's month difference from ``b`` to ``a``."""
+    whole = f"((year({a}) - year({b})) * 12 + month({a}) - month({b}))"
+    tod = "(extract(epoch FROM {x}) - extract(epoch FROM date_trunc('day', {x})))"
+    return (
+        f"(CASE WHEN day({a}) = day({b}) OR (CAST({a} AS DATE) = last_day({a}) AND CAST({b} AS DATE) = last_day({b}))"
+        f" THEN {whole} ELSE {whole} + ((day({a}) - day({b})) + ({tod.format(x=a)} - {tod.format(x=b)}) / 86400.0) / 31.0 END)"
+    )
