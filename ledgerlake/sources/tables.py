@@ -105,3 +105,32 @@ def write_snapshot(df: DataFrame, out_dir: str, table: str, mode: str = "overwri
     path = table_path(out_dir, table)
     write_table(df, path, mode)
     return path
+
+
+def column_defaults(table: str, as_of=None) -> dict:
+    """Declared defaults, taken by a column the inserting request omits."""
+    from ledgerlake.sources.schemas import ACTIVE_STATUS, HOME_CURRENCY, STANDARD_STATUS
+
+    return {
+        "bank_clients": {"status": STANDARD_STATUS},
+        "employees": {"status": ACTIVE_STATUS},
+        "accounts": {"balance": 0, "currency": HOME_CURRENCY},
+        "account_transactions": {"transaction_date": as_of},
+        "inactive_users": {"archive_date": as_of},
+        "password_notifications": {"notification_date": as_of},
+    }.get(table, {})
+
+
+def with_defaults(rows: DataFrame, table: str, as_of=None) -> DataFrame:
+    """Shape ``rows`` as ``table``: omitted columns take their default (or
+    NULL when they have none); explicit NULLs in present columns stay NULL."""
+    defaults = column_defaults(table, as_of)
+    have = set(rows.columns)
+    cols = []
+    for f in SCHEMAS[table].fields:
+        if f.name in have:
+            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+        else:
+            v = defaults.get(f.name)
+            cols.append(F.lit(v).cast(f.dataType).alias(f.name))
+    return rows.select(*cols)
