@@ -1,16 +1,17 @@
 """Dense ids in request order that do not depend on partitioning.
 
-A global ``row_number`` would put every row in one task. Instead rows are
-range-partitioned on the order key and sorted within partitions; each
-partition's row count is summed into an offset (one small row per
-partition), and a row's id is the high-water mark plus its partition's
-offset plus its position. The result is the rank by the order key, whatever
-the number of partitions.
+A global ``row_number`` would put every row in one task. Instead the order
+key is cut into buckets at approximate quantiles (one small sampling job);
+rows are numbered within their bucket, each bucket's row count is summed
+into an offset (one small row per bucket), and a row's id is the high-water
+mark plus its bucket's offset plus its position. Bucketing is a pure
+function of the key, so a recomputed partition gets the same ids, and the
+result is the rank by the order key whatever the partitioning.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -22,28 +23,30 @@ def high_water_mark(table: DataFrame, id_col: str) -> int:
 
 
 def assign_ids(df: DataFrame, order_col: str, high_water: int, id_col: str,
-               num_partitions: int | None = None) -> DataFrame:
+               num_buckets: int | None = None) -> DataFrame:
     """Add ``id_col`` = high_water + rank of ``order_col`` (1 for the smallest).
 
-    ``order_col`` must be unique in ``df``.
+    ``order_col`` must be unique and non-NULL in ``df``.
     """
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        df.repartitionByRange(n, order_col)
-        .sortWithinPartitions(order_col)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-    )
-    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    n = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    probs = [i / n for i in range(1, n)]
+    bounds = sorted(set(df.approxQuantile(order_col, probs, 1.0 / (4 * n)))) if n > 1 else []
+    if bounds:
+        edges = F.array(*[F.lit(b) for b in bounds])
+        bucket = F.size(F.filter(edges, lambda b: b <= F.col(order_col)))
+    else:
+        bucket = F.lit(0)
+    keyed = df.withColumn("_bucket", bucket.cast("int"))
+    pos = F.row_number().over(Window.partitionBy("_bucket").orderBy(order_col))
+    counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
-        "_pid",
+        "_bucket",
         F.coalesce(
-            F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
+            F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("_off"),
     )
-    pos = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
-    out = ranged.join(F.broadcast(offsets), "_pid", "inner")
-    new_id: Column = F.lit(high_water).cast("long") + F.col("_off") + pos + F.lit(1)
-    return out.withColumn(id_col, new_id.cast("long")).drop("_pid", "_mid", "_off")
+    out = keyed.withColumn("_pos", pos).join(F.broadcast(offsets), "_bucket", "inner")
+    new_id = F.lit(high_water).cast("long") + F.col("_off") + F.col("_pos")
+    return out.withColumn(id_col, new_id.cast("long")).drop("_bucket", "_pos", "_off")

@@ -65,3 +65,58 @@ def replay_change_passwords(tables_dir):
         users[uid]["hashed_password"] = sha(r["new_password"])
         users[uid]["last_password_change"] = whole_seconds(r["ts"])
     return users, rejects
+
+
+def _cents(d):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    return int((Decimal(d).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) * 100))
+
+
+def rate_at(quotes, cf, ct, ts):
+    best = None
+    for q in quotes.get((cf, ct), []):
+        if q["effective_date"] <= ts and (best is None or q["effective_date"] > best["effective_date"]):
+            best = q
+    return None if best is None else best["rate"]
+
+
+def replay_transfers(tables_dir):
+    """Sequential replay of the transfer requests: {seq: (accepted, code, rate, credited_cents)}
+    and the final balances in cents."""
+    from decimal import ROUND_HALF_UP, Decimal
+
+    accounts = {a["account_id"]: a for a in rows(tables_dir, "accounts")}
+    bal = {k: _cents(a["balance"]) for k, a in accounts.items()}
+    quotes = {}
+    for q in rows(tables_dir, "exchange_rates"):
+        quotes.setdefault((q["currency_from"], q["currency_to"]), []).append(q)
+    out = {}
+    for r in distinct_by_seq(rows(tables_dir, "transfer_requests")):
+        src, dst, amount = r["from_account_id"], r["to_account_id"], r["amount"]
+        if src is None or src not in accounts:
+            out[r["seq"]] = (False, -20001, None, None)
+            continue
+        if dst not in accounts:
+            out[r["seq"]] = (False, -20002, None, None)
+            continue
+        amt = None if amount is None else _cents(amount)
+        if amt is not None and bal[src] < amt:
+            out[r["seq"]] = (False, -20003, None, None)
+            continue
+        cf, ct = accounts[src]["currency"], accounts[dst]["currency"]
+        if cf is None or ct is None or cf == ct:
+            rate = Decimal("1.0000")
+        else:
+            rate = rate_at(quotes, cf, ct, r["ts"])
+        if rate is None:
+            out[r["seq"]] = (False, -20004, None, None)
+            continue
+        if amt is None:
+            out[r["seq"]] = (False, None, None, None)
+            continue
+        credited = int(((Decimal(amt) / 100 * rate).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)) * 100)
+        bal[src] -= amt
+        bal[dst] += credited
+        out[r["seq"]] = (True, None, rate, credited)
+    return out, bal
