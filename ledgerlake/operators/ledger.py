@@ -14,14 +14,15 @@ refusal and one global loop does not scale. The job instead:
 3. solves the remaining checks by iterating to a fixed point: per account,
    the legs between two undecided checks are summed with a grouped
    aggregate (partial aggregation, so a busy account is no hot spot), and a
-   small fold over the account's undecided checks decides them, taking
-   incoming credits from the previous pass. A decision depends only on
+   fold over the account's undecided checks, streamed in account order
+   through ``mapInPandas``, decides them, taking incoming credits from the
+   previous pass. A decision depends only on
    earlier ones, so each pass settles at least the earliest wrong one and
    the only fixed point is the sequential answer.
 
-Money is handled in integer cents. Requests whose balance check could not
-be decided by the bounds are the only ones that reach Python (a grouped
-Pandas fold); everything else stays in Spark SQL.
+Money is handled in integer cents. Only the checks the bounds leave open,
+and one summed row per stretch between them, reach Python; everything else
+stays in Spark SQL.
 """
 
 from __future__ import annotations
@@ -129,25 +130,33 @@ def legs_of(cls: DataFrame, accounts: DataFrame) -> DataFrame:
 FOLD_SCHEMA = "seq long, ok boolean"
 
 
-def fold_account(checks: pd.DataFrame, segments: pd.DataFrame) -> pd.DataFrame:
-    """Decide one account's open checks in seq order.
+def fold_sorted(batches):
+    """Decide open checks from rows sorted by (account, k, kind).
 
-    ``segments`` holds, per index k, the summed effect of the account's other
-    legs that lie between its (k-1)-th and k-th open check.
+    Per account the rows are: its stored balance (k = -1), then for each k
+    the summed effect of the legs before the k-th open check (kind 0) and the
+    k-th open check itself (kind 1). The running balance is carried across
+    Arrow batches, so an account's rows may span any number of batches.
     """
-    if checks.empty:
-        return pd.DataFrame({"seq": pd.Series([], dtype="int64"), "ok": pd.Series([], dtype="bool")})
-    checks = checks.sort_values("seq")
-    seg = dict(zip(segments["k"].tolist(), segments["total"].tolist())) if not segments.empty else {}
-    balance = int(checks["stored"].iloc[0]) + int(seg.get(0, 0))
-    out = []
-    for k, (amt, delta) in enumerate(zip(checks["amt"].tolist(), checks["delta"].tolist())):
-        ok = balance >= amt
-        if ok:
-            balance += int(delta)
-        balance += int(seg.get(k + 1, 0))
-        out.append(ok)
-    return pd.DataFrame({"seq": checks["seq"].astype("int64").values, "ok": out})
+    account = None
+    balance = 0
+    for pdf in batches:
+        seqs, oks = [], []
+        for acct, kind, total, seq, amt, delta in zip(
+            pdf["account_id"].tolist(), pdf["kind"].tolist(), pdf["total"].tolist(),
+            pdf["seq"].tolist(), pdf["amt"].tolist(), pdf["delta"].tolist(),
+        ):
+            if acct != account:
+                account, balance = acct, 0
+            if kind == 0:
+                balance += int(total)
+                continue
+            ok = balance >= amt
+            if ok:
+                balance += int(delta)
+            seqs.append(seq)
+            oks.append(ok)
+        yield pd.DataFrame({"seq": pd.Series(seqs, dtype="int64"), "ok": pd.Series(oks, dtype="bool")})
 
 
 class Settlement(NamedTuple):
@@ -175,7 +184,7 @@ def settle(requests: DataFrame, accounts: DataFrame, rates: DataFrame) -> Settle
         "k", F.coalesce(F.sum(F.when(is_open, 1).otherwise(0)).over(upto), F.lit(0)).cast("long")
     )
     events = materialize(events)
-    checks = events.where(is_open).select("account_id", "seq", "amt", "delta", "stored", "is_mover")
+    checks = events.where(is_open).select("account_id", "seq", "k", "amt", "delta", "stored", "is_mover")
     others = events.where(~is_open).select(
         "account_id", "seq", "k",
         F.when(F.col("is_check") & (F.col("state") == "ok"), F.col("delta"))
@@ -190,19 +199,31 @@ def settle(requests: DataFrame, accounts: DataFrame, rates: DataFrame) -> Settle
     )
     pending = materialize(others.where(F.col("pending").isNotNull()).select("account_id", "seq", "k", "pending"))
     fixed_seg = materialize(fixed_seg)
+    starts = checks.select("account_id", "stored").distinct().select(
+        "account_id", F.lit(-1).cast("long").alias("k"), F.col("stored").alias("total")
+    )
+    fixed_seg = materialize(fixed_seg.unionByName(starts))
+    check_rows = checks.select(
+        "account_id", "k", F.lit(1).alias("kind"), F.lit(None).cast("long").alias("total"), "seq", "amt", "delta"
+    )
+    parts = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     decided = materialize(checks.select("seq", F.lit(True).alias("ok")))
     for _ in range(MAX_PASSES):
         d = decided.select(F.col("seq").alias("_dseq"), F.col("ok").alias("_dok"))
         var = pending.join(d, pending["seq"] == d["_dseq"], "inner").where("_dok")
         var_seg = var.groupBy("account_id", "k").agg(F.sum("pending").alias("total"))
-        seg = fixed_seg.unionByName(var_seg).groupBy(F.col("account_id").alias("_acct"), "k").agg(
-            F.sum("total").alias("total")
+        seg = fixed_seg.unionByName(var_seg).groupBy("account_id", "k").agg(F.sum("total").alias("total"))
+        seg_rows = seg.select(
+            "account_id", "k", F.lit(0).alias("kind"), "total", F.lit(None).cast("long").alias("seq"),
+            F.lit(None).cast("long").alias("amt"), F.lit(None).cast("long").alias("delta"),
         )
-        new = checks.groupBy("account_id").cogroup(seg.groupBy("_acct")).applyInPandas(
-            fold_account, FOLD_SCHEMA
+        ordered = (
+            check_rows.unionByName(seg_rows)
+            .repartition(parts, "account_id")
+            .sortWithinPartitions("account_id", "k", "kind")
         )
-        new = materialize(new)
+        new = materialize(ordered.mapInPandas(fold_sorted, FOLD_SCHEMA))
         changed = new.join(d, new["seq"] == d["_dseq"]).where(F.col("ok") != F.col("_dok"))
         changed = changed.join(checks.where("is_mover").select(F.col("seq").alias("_m")),
                                F.col("seq") == F.col("_m"), "left_semi")
