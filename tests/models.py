@@ -120,3 +120,54 @@ def replay_transfers(tables_dir):
         bal[dst] += credited
         out[r["seq"]] = (True, None, rate, credited)
     return out, bal
+
+
+def replay_account_changes(tables_dir):
+    """Apply add/update/delete_account requests one by one in seq order."""
+    accounts = {a["account_id"]: dict(a) for a in rows(tables_dir, "accounts")}
+    clients = {c["client_id"] for c in rows(tables_dir, "bank_clients")}
+    refs = set()
+    for t in rows(tables_dir, "account_transactions"):
+        refs.add(t["from_account_id"])
+        refs.add(t["to_account_id"])
+    next_id = max(accounts, default=0)
+    rejects = {}
+
+    def balance_bad(r):
+        b = r["balance"]
+        return (b is None or abs(_cents(b)) >= 10 ** 15 or r["currency"] is None
+                or len(r["currency"].encode()) > 3
+                or (r["account_name"] is not None and len(r["account_name"].encode()) > 200))
+
+    from decimal import Decimal
+
+    for r in distinct_by_seq(rows(tables_dir, "change_requests")):
+        k = r["kind"]
+        if k == "add_account":
+            num = r["account_number"]
+            held = {a["account_number"] for a in accounts.values()}
+            if (r["client_id"] is None or r["client_id"] not in clients or num is None
+                    or len(num.encode()) > 50 or balance_bad(r) or num in held):
+                rejects[r["seq"]] = -20010
+                continue
+            next_id += 1
+            accounts[next_id] = {"account_id": next_id, "client_id": r["client_id"], "account_number": num,
+                                 "balance": Decimal(_cents(r["balance"])) / 100, "currency": r["currency"],
+                                 "account_name": r["account_name"]}
+        elif k == "update_account":
+            a = accounts.get(r["account_id"])
+            if a is None:
+                continue
+            if balance_bad(r):
+                rejects[r["seq"]] = -20011
+                continue
+            a.update(balance=Decimal(_cents(r["balance"])) / 100, currency=r["currency"],
+                     account_name=r["account_name"])
+        elif k == "delete_account":
+            if r["account_id"] not in accounts:
+                continue
+            if r["account_id"] in refs:
+                rejects[r["seq"]] = -20012
+                continue
+            del accounts[r["account_id"]]
+    return accounts, rejects
