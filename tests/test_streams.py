@@ -55,3 +55,37 @@ def test_stream_transfers_equals_batch_and_resumes(spark):
     assert normalized([tuple(r) for r in log.collect()]) == normalized(
         [tuple(r) for r in transfers.transfer_log(spark, d).collect()]
     )
+
+
+def test_stream_department_movements_equals_batch_across_batches(spark):
+    from ledgerlake.plans import changes
+    from ledgerlake.streaming.movements import stream_department_movements
+
+    d = sf_dir("sf0.01")
+    feed = split_feed(d, "change_requests", 3)
+    got = stream_department_movements(spark, d, feed_dir=feed, max_files=1)
+    expected = changes.department_movements(spark, d)
+    assert normalized([tuple(r) for r in got.collect()]) == normalized([tuple(r) for r in expected.collect()])
+
+
+def test_stream_vip_status_equals_refresh_on_final_accounts(spark):
+    from ledgerlake.operators.replay import replay_accounts, static_timeline
+    from ledgerlake.operators.tiers import refresh_vip_status
+    from ledgerlake.plans.common import DEFAULT_AS_OF, distinct_requests, load
+    from ledgerlake.streaming.tiers import stream_vip_status
+
+    d = sf_dir("sf0.01")
+    feed = split_feed(d, "change_requests", 3)
+    got = {r.client_id: r for r in stream_vip_status(spark, d, feed_dir=feed, max_files=1).collect()}
+    accounts, clients, tx, cr, rates = load(spark, d, "accounts", "bank_clients", "account_transactions",
+                                            "change_requests", "exchange_rates")
+    reqs = distinct_requests(cr.where("kind IN ('add_account', 'update_account', 'delete_account')"))
+    final = replay_accounts(accounts, static_timeline(clients, "client_id"), tx, reqs).table
+    want = {r.client_id: r for r in refresh_vip_status(clients, final, rates, DEFAULT_AS_OF).collect()}
+    assert got.keys() == want.keys()
+    owners = {r.client_id for r in final.select("client_id").collect()}
+    for cid, w in want.items():
+        g = got[cid]
+        assert g.total_balance_bgn == w.total_balance_bgn, cid
+        if cid in owners:
+            assert g.status == w.status, cid
