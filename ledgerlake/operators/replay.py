@@ -174,3 +174,132 @@ def replay_accounts(accounts: DataFrame, client_timeline: DataFrame, transaction
     )
     tl = base.select("account_id", "client_id", "born", "died")
     return AccountReplay(table, add_rej.unionByName(upd_rej).unionByName(del_rej), tl)
+
+
+class BatchReplay(NamedTuple):
+    """Next snapshots of every changed table and all refusals of one batch."""
+
+    tables: dict
+    rejects: DataFrame
+
+
+def _client_problems() -> list[tuple[Column, str]]:
+    from ledgerlake.operators.changes import _client_checks
+
+    return _client_checks()
+
+
+def replay_change_batch(tables: dict, requests: DataFrame) -> BatchReplay:
+    """Replay one batch of every change-request kind in seq order.
+
+    Kinds touch five families of rows that only meet through existence:
+    an account or a user needs its client alive, and a client cannot be
+    deleted while one of its accounts or users is alive. New clients' ids are
+    fixed by the add_client requests alone; client deaths are iterated with
+    the account replay and the user creations until they stop moving, which
+    is the sequential answer. Rates and staff moves are independent.
+    """
+    from ledgerlake.operators import changes as ch
+    from ledgerlake.operators import users as us
+    from ledgerlake.sources.tables import with_defaults
+
+    reqs = requests.dropDuplicates(["seq"])
+    kind = F.col("kind")
+    clients, users = tables["bank_clients"], tables["bank_users"]
+
+    # Client births: every well-formed add_client is accepted.
+    adds = reqs.where(kind == "add_client").withColumn("_reason", first_failure(_client_problems()))
+    ok_adds = adds.where(F.col("_reason").isNull()).select("seq", *ch.CLIENT_FIELDS)
+    new_clients = materialize(assign_ids(ok_adds, "seq", high_water_mark(clients, "client_id"), "client_id"))
+    births = clients.select("client_id", F.lit(None).cast("long").alias("born")).unionByName(
+        new_clients.select("client_id", F.col("seq").alias("born"))
+    )
+    dels = reqs.where((kind == "delete_client") & F.col("client_id").isNotNull()).select(
+        F.col("seq").alias("_dseq"), F.col("client_id").alias("_dcid"))
+    acc_reqs = reqs.where(kind.isin("add_account", "update_account", "delete_account"))
+    user_reqs = reqs.where(kind == "create_user")
+
+    deaths = None
+    for _ in range(MAX_PASSES):
+        tl = births.select(F.col("client_id").alias("_tid"), F.col("born").alias("_born"))
+        if deaths is None:
+            tl = tl.withColumn("_died", F.lit(None).cast("long"))
+        else:
+            tl = tl.join(deaths.select(F.col("client_id").alias("_tid"), F.col("died").alias("_died")), "_tid", "left")
+        tl = materialize(tl)
+        acc = replay_accounts(tables["accounts"], tl, tables["account_transactions"], acc_reqs)
+        usr = us.create_users(users, None, user_reqs, client_timeline=tl)
+        acct_life = materialize(acc.timeline.select(
+            F.col("client_id").alias("_ac"), F.col("born").alias("_ab"), F.col("died").alias("_ad")))
+        user_life = materialize(users.select(F.col("client_id").alias("_uc"), F.lit(None).cast("long").alias("_ub"))
+                                .unionByName(usr.result.select(F.col("client_id").alias("_uc"),
+                                                               F.col("born").alias("_ub"))))
+        alive = births.select(F.col("client_id").alias("_bc"), F.col("born").alias("_bb"))
+        cand = dels.join(alive, (dels["_dcid"] == alive["_bc"])
+                         & (alive["_bb"].isNull() | (alive["_bb"] < dels["_dseq"])), "left_semi")
+        by_acct = cand.join(acct_life, (cand["_dcid"] == acct_life["_ac"])
+                            & alive_at(acct_life["_ab"], acct_life["_ad"], cand["_dseq"]), "left_semi")
+        by_user = cand.join(user_life, (cand["_dcid"] == user_life["_uc"])
+                            & (user_life["_ub"].isNull() | (user_life["_ub"] < cand["_dseq"])), "left_semi")
+        free = cand.join(by_acct.select("_dseq"), "_dseq", "left_anti").join(by_user.select("_dseq"), "_dseq", "left_anti")
+        nxt = materialize(free.groupBy(F.col("_dcid").alias("client_id")).agg(F.min("_dseq").alias("died")))
+        if deaths is not None:
+            diff = nxt.join(deaths.withColumnRenamed("died", "_was"), "client_id", "full_outer").where(
+                ~F.col("died").eqNullSafe(F.col("_was")))
+            if diff.limit(1).count() == 0:
+                break
+        deaths = nxt
+    else:
+        raise RuntimeError("change batch replay did not settle within the pass limit")
+
+    # Clients: updates of live clients, last one wins; deleted ones removed.
+    life = births.join(deaths, "client_id", "left")
+    upd = reqs.where(kind == "update_client")
+    lv = life.select(F.col("client_id").alias("_lc"), F.col("born").alias("_lb"), F.col("died").alias("_ld"))
+    live_upd = upd.join(lv, (upd["client_id"] == lv["_lc"]) & alive_at(lv["_lb"], lv["_ld"], upd["seq"]),
+                        "left_semi").withColumn("_reason", first_failure(_client_problems()))
+    updates = ch.latest_per_key(live_upd.where(F.col("_reason").isNull()), "client_id", ch.CLIENT_FIELDS)
+    all_clients = clients.unionByName(
+        with_defaults(new_clients.withColumn("status", F.lit("standard")), "bank_clients").select(*clients.columns)
+    )
+    kept = all_clients.join(deaths.select(F.col("client_id").alias("_gone")),
+                            F.col("client_id") == F.col("_gone"), "left_anti")
+    next_clients = ch.overwrite(kept, "client_id", updates, ch.CLIENT_FIELDS)
+    live_dels = reqs.where((kind == "delete_client") & F.col("client_id").isNotNull())
+    live_dels = live_dels.join(lv, (live_dels["client_id"] == lv["_lc"])
+                               & alive_at(lv["_lb"], lv["_ld"], live_dels["seq"]), "left_semi")
+    killed = deaths.select(F.col("died").alias("seq"))
+    client_rejects = [
+        ch.rejects_of(adds, ch.ERR_ADD_CLIENT),
+        ch.rejects_of(live_upd, ch.ERR_UPDATE_CLIENT),
+        live_dels.join(killed, "seq", "left_anti").select(
+            "seq", F.lit(ch.ERR_DELETE_CLIENT).cast("int").alias("error_code"),
+            F.lit("client still owns an account or an online user").alias("reason")),
+    ]
+
+    # Users: password changes see users created earlier in the batch.
+    all_users = usr.users
+    born = users.select("user_id", F.lit(None).cast("long").alias("_ub")).unionByName(
+        usr.result.select("user_id", F.col("born").alias("_ub")))
+    cp = reqs.where(kind == "change_password")
+    cp_known = cp.join(born, (cp["user_id"] == born["user_id"]) & (born["_ub"].isNull() | (born["_ub"] < cp["seq"])),
+                       "left_semi")
+    cp_early = cp.where(F.col("user_id").isNotNull()).join(cp_known.select("seq"), "seq", "left_anti").select(
+        "seq", F.lit(None).cast("int").alias("error_code"), F.lit("user does not exist").alias("reason"))
+    pw = us.change_passwords(all_users, cp_known.unionByName(cp.where(F.col("user_id").isNull())))
+
+    rates = ch.upsert_exchange_rates(tables["exchange_rates"], reqs.where(kind == "upsert_rate"))
+    moves = ch.department_movements(tables["employees"], tables["departments"],
+                                    tables["employee_department_movements"], reqs.where(kind == "move_employee"))
+    out = {
+        "accounts": acc.table,
+        "bank_clients": next_clients,
+        "bank_users": pw.users,
+        "exchange_rates": rates.table,
+        "employees": moves.employees,
+        "employee_department_movements": tables["employee_department_movements"].unionByName(moves.log_rows),
+    }
+    rejects = acc.rejects
+    for r in client_rejects + [usr.rejects, cp_early, pw.rejects, rates.rejects, moves.rejects]:
+        rejects = rejects.unionByName(r)
+    return BatchReplay(out, rejects)

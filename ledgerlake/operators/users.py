@@ -79,10 +79,23 @@ def first_on_both_keys(candidates: DataFrame, key1: str, key2: str) -> DataFrame
     return accepted
 
 
-def create_users(users: DataFrame, clients: DataFrame, requests: DataFrame) -> UserBatch:
-    """create_user calls: one user per client and one client per username."""
-    known = clients.select(F.col("client_id").alias("_known")).distinct()
-    r = requests.join(known, requests["client_id"] == known["_known"], "left")
+def create_users(users: DataFrame, clients: DataFrame | None, requests: DataFrame,
+                 client_timeline: DataFrame | None = None) -> UserBatch:
+    """create_user calls: one user per client and one client per username.
+
+    The client must exist: in ``clients``, or, when a ``client_timeline``
+    (``_tid``, ``_born``, ``_died``) is given, at the request's seq.
+    ``result`` carries the accepting request's seq as ``born``.
+    """
+    if client_timeline is None:
+        known = clients.select(F.col("client_id").alias("_known")).distinct()
+        r = requests.join(known, requests["client_id"] == known["_known"], "left")
+    else:
+        tl = client_timeline.select(F.col("_tid").alias("_known"), F.col("_born").alias("_kb"),
+                                    F.col("_died").alias("_kd"))
+        alive = (tl["_kb"].isNull() | (tl["_kb"] < requests["seq"])) & (
+            tl["_kd"].isNull() | (tl["_kd"] > requests["seq"]))
+        r = requests.join(tl, (requests["client_id"] == tl["_known"]) & alive, "left").dropDuplicates(["seq"])
     r = r.withColumn("_reason", first_failure([
         (F.col("client_id").isNull(), "client is missing"),
         (F.col("_known").isNull(), "client does not exist"),
@@ -104,9 +117,9 @@ def create_users(users: DataFrame, clients: DataFrame, requests: DataFrame) -> U
     new = assign_ids(accepted, "seq", high_water_mark(users, "user_id"), "user_id").select(
         "user_id", "client_id", "username", sha256_bytes(F.col("password")).alias("hashed_password"),
         F.lit(None).cast("timestamp_ntz").alias("last_login"),
-        cut_to_seconds(F.col("ts")).alias("last_password_change"),
+        cut_to_seconds(F.col("ts")).alias("last_password_change"), F.col("seq").alias("born"),
     )
-    return UserBatch(_users_cols(users).unionByName(new), new, invalid.unionByName(dup))
+    return UserBatch(_users_cols(users).unionByName(new.drop("born")), new, invalid.unionByName(dup))
 
 
 def password_matches(password: Column, hashed: Column) -> Column:

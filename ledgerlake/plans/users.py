@@ -25,7 +25,7 @@ def create_users(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     if out_dir is not None:
         write_table(res.users, table_path(out_dir, "bank_users"))
         write_table(res.rejects, table_path(out_dir, "rejects_create_users"))
-    return res.result
+    return res.result.drop("born")
 
 
 def verify_logins(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
