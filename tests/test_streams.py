@@ -89,3 +89,20 @@ def test_stream_vip_status_equals_refresh_on_final_accounts(spark):
         assert g.total_balance_bgn == w.total_balance_bgn, cid
         if cid in owners:
             assert g.status == w.status, cid
+
+
+def test_stream_change_requests_equals_one_batch(spark):
+    from ledgerlake.plans.batch import apply_change_requests
+    from ledgerlake.streaming.changes import final_table, stream_change_requests
+
+    d = sf_dir("sf0.01")
+    feed = split_feed(d, "change_requests", 3)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    got = stream_change_requests(spark, d, feed_dir=feed, out_dir=out, max_files=1)
+    batch_out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    want = apply_change_requests(spark, d, out_dir=batch_out)
+    assert normalized([tuple(r) for r in got.collect()]) == normalized([tuple(r) for r in want.collect()])
+    for name in ("accounts", "bank_clients", "bank_users", "exchange_rates"):
+        a = final_table(spark, out, name).drop("batch")
+        b = spark.read.parquet(os.path.join(batch_out, f"{name}.parquet"))
+        assert normalized([tuple(r) for r in a.collect()]) == normalized([tuple(r) for r in b.collect()]), name
