@@ -92,9 +92,19 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
+    """Cut lineage with a reliable checkpoint in the shared checkpoint folder.
+
+    The frame is persisted while the checkpoint is written, so its plan runs
+    once rather than once for the count and again for the write.
+    """
+    from pyspark import StorageLevel
+
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
