@@ -9,8 +9,9 @@ refusal and one global loop does not scale. The job instead:
 1. classifies every request once (missing accounts, NULL amounts and
    missing rates are decided without balances);
 2. bounds each funds check by the lowest and highest balance any outcome of
-   the earlier transfers could leave (two running sums per account); most
-   checks are decided by these bounds alone;
+   the earlier transfers could leave (two running sums per account, split
+   into seq blocks so a busy account spreads over many tasks); most checks
+   are decided by these bounds alone;
 3. solves the remaining checks by iterating to a fixed point: per account,
    the legs between two undecided checks are summed with a grouped
    aggregate (partial aggregation, so a busy account is no hot spot), and a
@@ -32,10 +33,10 @@ from typing import NamedTuple
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ledgerlake.operators import fx
 from ledgerlake.operators.ids import assign_ids, high_water_mark
+from ledgerlake.operators.prefix import sums_before
 from ledgerlake.sources.schemas import (
     ERR_FUNDS, ERR_NO_RATE, ERR_SOURCE_MISSING, ERR_TARGET_MISSING, SCHEMAS,
 )
@@ -114,10 +115,11 @@ def legs_of(cls: DataFrame, accounts: DataFrame) -> DataFrame:
     stored = accounts.select(F.col("account_id").alias("_aid"), cents_of(F.col("balance")).alias("stored"))
     legs = check.unionByName(credit)
     legs = legs.join(stored, legs["account_id"] == stored["_aid"], "inner").drop("_aid")
-    before = Window.partitionBy("account_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    low = F.coalesce(F.sum(F.least(F.col("delta"), F.lit(0))).over(before), F.lit(0))
-    high = F.coalesce(F.sum(F.greatest(F.col("delta"), F.lit(0))).over(before), F.lit(0))
-    legs = legs.withColumn("_low", F.col("stored") + low).withColumn("_high", F.col("stored") + high)
+    legs = sums_before(legs, "account_id", "seq", {
+        "_low": F.least(F.col("delta"), F.lit(0)), "_high": F.greatest(F.col("delta"), F.lit(0)),
+    })
+    legs = legs.withColumn("_low", F.col("stored") + F.col("_low")).withColumn(
+        "_high", F.col("stored") + F.col("_high"))
     state = (
         F.when(~F.col("is_check"), F.lit(None))
         .when(F.col("_low") >= F.col("amt"), F.lit("ok"))
@@ -179,10 +181,7 @@ def settle(requests: DataFrame, accounts: DataFrame, rates: DataFrame) -> Settle
     events = legs.join(busy, legs["account_id"] == busy["_busy"], "left_semi")
     events = events.join(mover_state, events["seq"] == mover_state["_ms"], "left").drop("_ms")
     is_open = F.coalesce(F.col("state") == "open", F.lit(False))
-    upto = Window.partitionBy("account_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    events = events.withColumn(
-        "k", F.coalesce(F.sum(F.when(is_open, 1).otherwise(0)).over(upto), F.lit(0)).cast("long")
-    )
+    events = sums_before(events, "account_id", "seq", {"k": F.when(is_open, 1).otherwise(0)})
     events = materialize(events)
     checks = events.where(is_open).select("account_id", "seq", "k", "amt", "delta", "stored", "is_mover")
     others = events.where(~is_open).select(
