@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ledgerlake.operators.prefix import quantile_block
+
 
 def high_water_mark(table: DataFrame, id_col: str) -> int:
     """Largest stored id, 0 for an empty table (one scalar aggregate)."""
@@ -30,14 +32,7 @@ def assign_ids(df: DataFrame, order_col: str, high_water: int, id_col: str,
     """
     spark = df.sparkSession
     n = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    probs = [i / n for i in range(1, n)]
-    bounds = sorted(set(df.approxQuantile(order_col, probs, 1.0 / (4 * n)))) if n > 1 else []
-    if bounds:
-        edges = F.array(*[F.lit(b) for b in bounds])
-        bucket = F.size(F.filter(edges, lambda b: b <= F.col(order_col)))
-    else:
-        bucket = F.lit(0)
-    keyed = df.withColumn("_bucket", bucket.cast("int"))
+    keyed = df.withColumn("_bucket", quantile_block(df, order_col, n).cast("int"))
     pos = F.row_number().over(Window.partitionBy("_bucket").orderBy(order_col))
     counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

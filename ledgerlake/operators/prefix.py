@@ -10,6 +10,8 @@ of the key's earlier blocks, taken from a pre-aggregated table of one row per
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -23,8 +25,8 @@ def quantile_block(df: DataFrame, order_col: str, num_blocks: int) -> Column:
     bounds = sorted(set(df.approxQuantile(order_col, probs, 1.0 / (4 * num_blocks))))
     if not bounds:
         return F.lit(0)
-    edges = F.array(*[F.lit(b) for b in bounds])
-    return F.size(F.filter(edges, lambda b: b <= F.col(order_col)))
+    col = F.col(order_col)
+    return reduce(lambda a, b: a + b, [(col >= F.lit(b)).cast("int") for b in bounds])
 
 
 def sums_before(df: DataFrame, key: str, order_col: str, values: dict[str, Column],
