@@ -206,29 +206,42 @@ def settle(requests: DataFrame, accounts: DataFrame, rates: DataFrame) -> Settle
         "account_id", "k", F.lit(1).alias("kind"), F.lit(None).cast("long").alias("total"), "seq", "amt", "delta"
     )
     parts = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    movers = checks.where("is_mover").select(F.col("seq").alias("_m"))
 
     decided = materialize(checks.select("seq", F.lit(True).alias("ok")))
+    # Accounts to refold: all at first, later only those receiving a credit
+    # whose decision moved in the previous pass.
+    dirty = None
     for _ in range(MAX_PASSES):
         d = decided.select(F.col("seq").alias("_dseq"), F.col("ok").alias("_dok"))
-        var = pending.join(d, pending["seq"] == d["_dseq"], "inner").where("_dok")
+        rows_c, rows_f, rows_p = check_rows, fixed_seg, pending
+        if dirty is not None:
+            dirty_b = fx.bounded_broadcast(dirty)
+            rows_c = rows_c.join(dirty_b, "account_id", "left_semi")
+            rows_f = rows_f.join(dirty_b, "account_id", "left_semi")
+            rows_p = rows_p.join(dirty_b, "account_id", "left_semi")
+        var = rows_p.join(d, rows_p["seq"] == d["_dseq"], "inner").where("_dok")
         var_seg = var.groupBy("account_id", "k").agg(F.sum("pending").alias("total"))
-        seg = fixed_seg.unionByName(var_seg).groupBy("account_id", "k").agg(F.sum("total").alias("total"))
+        seg = rows_f.unionByName(var_seg).groupBy("account_id", "k").agg(F.sum("total").alias("total"))
         seg_rows = seg.select(
             "account_id", "k", F.lit(0).alias("kind"), "total", F.lit(None).cast("long").alias("seq"),
             F.lit(None).cast("long").alias("amt"), F.lit(None).cast("long").alias("delta"),
         )
         ordered = (
-            check_rows.unionByName(seg_rows)
+            rows_c.unionByName(seg_rows)
             .repartition(parts, "account_id")
             .sortWithinPartitions("account_id", "k", "kind")
         )
         new = materialize(ordered.mapInPandas(fold_sorted, FOLD_SCHEMA))
         changed = new.join(d, new["seq"] == d["_dseq"]).where(F.col("ok") != F.col("_dok"))
-        changed = changed.join(checks.where("is_mover").select(F.col("seq").alias("_m")),
-                               F.col("seq") == F.col("_m"), "left_semi")
-        decided = new
+        changed = materialize(changed.join(movers, F.col("seq") == F.col("_m"), "left_semi").select("seq"))
+        decided = materialize(
+            decided.join(new.select("seq"), "seq", "left_anti").unionByName(new)
+            if dirty is not None else new
+        )
         if changed.limit(1).count() == 0:
             break
+        dirty = pending.join(changed, "seq", "left_semi").select("account_id").distinct()
     else:
         raise RuntimeError("transfer settlement did not reach its fixed point within the pass limit")
 
