@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import fx
 from ledgerlake.operators.ids import assign_ids, high_water_mark
-from ledgerlake.operators.prefix import sums_before
+from ledgerlake.operators.prefix import block_bounds, sums_before
 from ledgerlake.sources.schemas import (
     ERR_FUNDS, ERR_NO_RATE, ERR_SOURCE_MISSING, ERR_TARGET_MISSING, SCHEMAS,
 )
@@ -91,7 +91,7 @@ def classify(requests: DataFrame, accounts: DataFrame, rates: DataFrame) -> Data
     )
 
 
-def legs_of(cls: DataFrame, accounts: DataFrame) -> DataFrame:
+def legs_of(cls: DataFrame, accounts: DataFrame, bounds: list | None = None) -> DataFrame:
     """Balance events of movers and probes, with lower/upper balance bounds.
 
     A check leg sits on the source: it tests ``amt`` and, for a mover,
@@ -117,7 +117,7 @@ def legs_of(cls: DataFrame, accounts: DataFrame) -> DataFrame:
     legs = legs.join(stored, legs["account_id"] == stored["_aid"], "inner").drop("_aid")
     legs = sums_before(legs, "account_id", "seq", {
         "_low": F.least(F.col("delta"), F.lit(0)), "_high": F.greatest(F.col("delta"), F.lit(0)),
-    })
+    }, bounds=bounds)
     legs = legs.withColumn("_low", F.col("stored") + F.col("_low")).withColumn(
         "_high", F.col("stored") + F.col("_high"))
     state = (
@@ -172,7 +172,9 @@ def settle(requests: DataFrame, accounts: DataFrame, rates: DataFrame) -> Settle
     replay in seq order would. The decision table is checkpointed once so
     every output derives from the same decisions."""
     cls = materialize(classify(requests, accounts, rates))
-    legs = materialize(legs_of(cls, accounts))
+    parts = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    seq_bounds = block_bounds(cls, "seq", parts)
+    legs = materialize(legs_of(cls, accounts, seq_bounds))
 
     open_checks = legs.where(F.col("state") == "open")
     # The state a mover's credit leg inherits from the mover's own check.
@@ -181,7 +183,7 @@ def settle(requests: DataFrame, accounts: DataFrame, rates: DataFrame) -> Settle
     events = legs.join(busy, legs["account_id"] == busy["_busy"], "left_semi")
     events = events.join(mover_state, events["seq"] == mover_state["_ms"], "left").drop("_ms")
     is_open = F.coalesce(F.col("state") == "open", F.lit(False))
-    events = sums_before(events, "account_id", "seq", {"k": F.when(is_open, 1).otherwise(0)})
+    events = sums_before(events, "account_id", "seq", {"k": F.when(is_open, 1).otherwise(0)}, bounds=seq_bounds)
     events = materialize(events)
     checks = events.where(is_open).select("account_id", "seq", "k", "amt", "delta", "stored", "is_mover")
     others = events.where(~is_open).select(
@@ -205,7 +207,6 @@ def settle(requests: DataFrame, accounts: DataFrame, rates: DataFrame) -> Settle
     check_rows = checks.select(
         "account_id", "k", F.lit(1).alias("kind"), F.lit(None).cast("long").alias("total"), "seq", "amt", "delta"
     )
-    parts = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     movers = checks.where("is_mover").select(F.col("seq").alias("_m"))
 
     decided = materialize(checks.select("seq", F.lit(True).alias("ok")))
@@ -216,7 +217,7 @@ def settle(requests: DataFrame, accounts: DataFrame, rates: DataFrame) -> Settle
         d = decided.select(F.col("seq").alias("_dseq"), F.col("ok").alias("_dok"))
         rows_c, rows_f, rows_p = check_rows, fixed_seg, pending
         if dirty is not None:
-            dirty_b = fx.bounded_broadcast(dirty)
+            dirty_b = F.broadcast(dirty) if n_changed <= fx.MAX_BROADCAST_ROWS else dirty
             rows_c = rows_c.join(dirty_b, "account_id", "left_semi")
             rows_f = rows_f.join(dirty_b, "account_id", "left_semi")
             rows_p = rows_p.join(dirty_b, "account_id", "left_semi")
@@ -234,12 +235,15 @@ def settle(requests: DataFrame, accounts: DataFrame, rates: DataFrame) -> Settle
         )
         new = materialize(ordered.mapInPandas(fold_sorted, FOLD_SCHEMA))
         changed = new.join(d, new["seq"] == d["_dseq"]).where(F.col("ok") != F.col("_dok"))
-        changed = materialize(changed.join(movers, F.col("seq") == F.col("_m"), "left_semi").select("seq"))
+        changed = changed.join(movers, F.col("seq") == F.col("_m"), "left_semi").select("seq")
         decided = materialize(
             decided.join(new.select("seq"), "seq", "left_anti").unionByName(new)
             if dirty is not None else new
         )
-        if changed.limit(1).count() == 0:
+        # One count both stops the loop and bounds the next dirty set: each
+        # changed mover credits at most one account.
+        n_changed = changed.count()
+        if n_changed == 0:
             break
         dirty = pending.join(changed, "seq", "left_semi").select("account_id").distinct()
     else:

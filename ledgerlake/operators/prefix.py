@@ -17,27 +17,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
-def quantile_block(df: DataFrame, order_col: str, num_blocks: int) -> Column:
-    """Block number of ``order_col`` among ``num_blocks`` approximate quantiles."""
+def block_bounds(df: DataFrame, order_col: str, num_blocks: int) -> list:
+    """Approximate quantiles of ``order_col`` cutting it into ``num_blocks``."""
     if num_blocks <= 1:
-        return F.lit(0)
+        return []
     probs = [i / num_blocks for i in range(1, num_blocks)]
-    bounds = sorted(set(df.approxQuantile(order_col, probs, 1.0 / (4 * num_blocks))))
+    return sorted(set(df.approxQuantile(order_col, probs, 1.0 / (4 * num_blocks))))
+
+
+def block_of(order_col: str, bounds: list) -> Column:
+    """Number of bounds at or below ``order_col``: its block index."""
     if not bounds:
         return F.lit(0)
     col = F.col(order_col)
     return reduce(lambda a, b: a + b, [(col >= F.lit(b)).cast("int") for b in bounds])
 
 
+def quantile_block(df: DataFrame, order_col: str, num_blocks: int) -> Column:
+    """Block number of ``order_col`` among ``num_blocks`` approximate quantiles."""
+    return block_of(order_col, block_bounds(df, order_col, num_blocks))
+
+
 def sums_before(df: DataFrame, key: str, order_col: str, values: dict[str, Column],
-                num_blocks: int | None = None) -> DataFrame:
+                num_blocks: int | None = None, bounds: list | None = None) -> DataFrame:
     """Add, per name in ``values``, the sum of that expression over the rows
     with the same ``key`` and a smaller ``order_col`` (0 when none).
 
-    ``order_col`` must be unique within a key.
+    ``order_col`` must be unique within a key. ``bounds`` (from
+    :func:`block_bounds`) may be shared by calls over the same order column.
     """
-    n = num_blocks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    d = df.withColumn("_blk", quantile_block(df, order_col, n).cast("int"))
+    if bounds is None:
+        n = num_blocks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        bounds = block_bounds(df, order_col, n)
+    d = df.withColumn("_blk", block_of(order_col, bounds).cast("int"))
     d = d.withColumns({f"_v_{k}": v.cast("long") for k, v in values.items()})
     totals = d.groupBy(key, "_blk").agg(*[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in values])
     earlier = Window.partitionBy(key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
