@@ -5,7 +5,7 @@ from ledgerlake.plans.batch import BATCH_TABLES
 from ledgerlake.plans.common import distinct_requests, load
 from tests import models
 from tests.conftest import sf_dir
-from tests.oracle import normalized
+from tests.sql_check import normalized
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

@@ -6,7 +6,7 @@ import pytest
 from ledgerlake.plans import quality, tables
 from ledgerlake.sources.tables import typed_scan
 from tests.conftest import sf_dir
-from tests.oracle import assert_matches_sql
+from tests.sql_check import assert_matches_sql
 
 SQL_CASES = [
     (quality.check_not_null, quality.CHECK_NOT_NULL_SQL),

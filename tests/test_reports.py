@@ -2,7 +2,7 @@ import pytest
 
 from ledgerlake.plans import reports
 from tests.conftest import sf_dir
-from tests.oracle import assert_matches_sql
+from tests.sql_check import assert_matches_sql
 
 NAMES = [
     "department_names", "employee_salaries", "employee_emails", "tenured_employees",

@@ -8,7 +8,7 @@ from ledgerlake.plans import transfers, users
 from ledgerlake.streaming.logins import stream_last_login
 from ledgerlake.streaming.transfers import final_accounts, stream_transfers
 from tests.conftest import sf_dir
-from tests.oracle import normalized
+from tests.sql_check import normalized
 
 
 def split_feed(src_dir, table, parts):

@@ -5,7 +5,7 @@ import pytest
 from ledgerlake.plans import users
 from tests import models
 from tests.conftest import sf_dir
-from tests.oracle import assert_matches_sql, normalized
+from tests.sql_check import assert_matches_sql, normalized
 
 SQL_NAMES = ["verify_logins", "archive_inactive_users", "flag_password_expiry", "daily_maintenance"]
 
