@@ -1,21 +1,22 @@
 """Dense ids in request order that do not depend on partitioning.
 
-A global ``row_number`` would put every row in one task. Instead the order
-key is cut into buckets at approximate quantiles (one small sampling job);
-rows are numbered within their bucket, each bucket's row count is summed
-into an offset (one small row per bucket), and a row's id is the high-water
-mark plus its bucket's offset plus its position. Bucketing is a pure
-function of the key, so a recomputed partition gets the same ids, and the
-result is the rank by the order key whatever the partitioning.
+A global ``row_number`` would put every row in one task. Instead the rows are
+range-partitioned by the order key, sorted and written once; a row's position
+is its place in its partition plus the rows of the partitions before it, for
+which one small row per partition is summed. The result is the rank by the
+order key whatever the partitioning.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerlake.operators.prefix import quantile_block
+from ledgerlake.sources.tables import materialize
+
+# monotonically_increasing_id keeps the partition above this many bits
+PARTITION_SHIFT = 33
 
 
 def high_water_mark(table: DataFrame, id_col: str) -> int:
@@ -24,24 +25,29 @@ def high_water_mark(table: DataFrame, id_col: str) -> int:
     return int(v) if v is not None else 0
 
 
-def assign_ids(df: DataFrame, order_col: str, high_water: int, id_col: str,
-               num_buckets: int | None = None) -> DataFrame:
+def with_positions(df: DataFrame, *order: Column | str, name: str = "position") -> DataFrame:
+    """Add each row's 0-based place in the order of ``order`` (unique in ``df``)."""
+    placed = materialize(
+        df.repartitionByRange(*order).sortWithinPartitions(*order)
+        .withColumn("_at", F.monotonically_increasing_id()),
+        "positions",
+    ).withColumn("_part", F.shiftright("_at", PARTITION_SHIFT))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy("_part").count().select(
+        "_part",
+        (F.coalesce(F.sum("count").over(earlier), F.lit(0))
+         - F.shiftleft(F.col("_part"), PARTITION_SHIFT)).alias("_start"),
+    )
+    return (
+        placed.join(F.broadcast(starts), "_part")
+        .withColumn(name, F.col("_at") + F.col("_start")).drop("_part", "_at", "_start")
+    )
+
+
+def assign_ids(df: DataFrame, order_col: str, high_water: int, id_col: str) -> DataFrame:
     """Add ``id_col`` = high_water + rank of ``order_col`` (1 for the smallest).
 
     ``order_col`` must be unique and non-NULL in ``df``.
     """
-    spark = df.sparkSession
-    n = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = df.withColumn("_bucket", quantile_block(df, order_col, n).cast("int"))
-    pos = F.row_number().over(Window.partitionBy("_bucket").orderBy(order_col))
-    counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_bucket",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_off"),
-    )
-    out = keyed.withColumn("_pos", pos).join(F.broadcast(offsets), "_bucket", "inner")
-    new_id = F.lit(high_water).cast("long") + F.col("_off") + F.col("_pos")
-    return out.withColumn(id_col, new_id.cast("long")).drop("_bucket", "_pos", "_off")
+    placed = with_positions(df, order_col, name="_position")
+    return placed.withColumn(id_col, F.lit(high_water + 1) + F.col("_position")).drop("_position")

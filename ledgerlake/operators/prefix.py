@@ -10,8 +10,6 @@ of the key's earlier blocks, taken from a pre-aggregated table of one row per
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -26,16 +24,18 @@ def block_bounds(df: DataFrame, order_col: str, num_blocks: int) -> list:
 
 
 def block_of(order_col: str, bounds: list) -> Column:
-    """Number of bounds at or below ``order_col``: its block index."""
-    if not bounds:
-        return F.lit(0)
-    col = F.col(order_col)
-    return reduce(lambda a, b: a + b, [(col >= F.lit(b)).cast("int") for b in bounds])
+    """Number of bounds at or below ``order_col``: its block index.
 
+    The bounds are searched by halves, so the expression stays shallow however
+    many blocks there are.
+    """
+    def search(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        mid = (low + high) // 2
+        return F.when(F.col(order_col) >= F.lit(bounds[mid]), search(mid + 1, high)).otherwise(search(low, mid))
 
-def quantile_block(df: DataFrame, order_col: str, num_blocks: int) -> Column:
-    """Block number of ``order_col`` among ``num_blocks`` approximate quantiles."""
-    return block_of(order_col, block_bounds(df, order_col, num_blocks))
+    return search(0, len(bounds))
 
 
 def sums_before(df: DataFrame, key: str, order_col: str, values: dict[str, Column],

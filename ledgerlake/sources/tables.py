@@ -91,20 +91,18 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared checkpoint folder.
+def materialize(df: DataFrame, label: str = "step") -> DataFrame:
+    """Write ``df`` once below the shared checkpoint folder and read it back.
 
-    The frame is persisted while the checkpoint is written, so its plan runs
-    once rather than once for the count and again for the write.
+    This cuts the lineage, so a lost executor costs only the steps after the
+    written table. The folder is removed when the session's JVM ends.
     """
-    from pyspark import StorageLevel
-
-    checkpoint_root(df.sparkSession)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return kept.checkpoint(eager=True)
-    finally:
-        kept.unpersist()
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:

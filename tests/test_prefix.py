@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.prefix import sums_before
+from ledgerlake.operators.ids import assign_ids
+from ledgerlake.operators.prefix import block_of, sums_before
 
 
 def test_sums_before_equals_plain_running_sum_with_a_hot_key(spark):
@@ -17,3 +18,20 @@ def test_sums_before_equals_plain_running_sum_with_a_hot_key(spark):
             total += v
             count += 1
     assert got == expected
+
+
+def test_block_of_with_thousands_of_blocks(spark):
+    bounds = list(range(10, 40_010, 10))
+    got = spark.range(0, 41_000, 7).select("id", block_of("id", bounds).alias("b")).collect()
+    assert all(r.b == min(r.id // 10, len(bounds)) for r in got)
+
+
+def test_ids_are_ranks_with_many_partitions(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1000")
+    try:
+        rows = spark.range(0, 30_000, 3).select((F.col("id") * 7919 % 1_000_003).alias("seq"))
+        got = [(r.seq, r.new_id) for r in assign_ids(rows, "seq", 100, "new_id").collect()]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sorted(got) == [(s, 101 + i) for i, s in enumerate(sorted(s for s, _ in got))]

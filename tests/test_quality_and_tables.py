@@ -33,8 +33,8 @@ def test_ids_do_not_depend_on_partitioning(spark, sf01):
     from ledgerlake.operators.ids import assign_ids
 
     reqs = typed_scan(spark, sf01, "change_requests").select("seq").distinct()
-    a = {tuple(r) for r in assign_ids(reqs, "seq", 7, "id", num_buckets=1).collect()}
-    b = {tuple(r) for r in assign_ids(reqs.repartition(13), "seq", 7, "id", num_buckets=5).collect()}
+    a = {tuple(r) for r in assign_ids(reqs, "seq", 7, "id").collect()}
+    b = {tuple(r) for r in assign_ids(reqs.repartition(13), "seq", 7, "id").collect()}
     assert a == b
     ids = sorted(r[1] for r in a)
     assert ids == list(range(8, 8 + len(ids)))
