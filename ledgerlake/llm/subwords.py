@@ -133,6 +133,18 @@ class Lattices(dict):
             self.new = []
         return found
 
+    def leading(self, words: list[bytes]) -> np.ndarray:
+        """The longest piece that each word starts with, its space included; -1 if there is none."""
+        data = np.frombuffer(b" ".join([b"", *words, b""]), np.uint8)
+        start = np.cumsum([0, *map(len, words)])[:-1] + np.arange(len(words))
+        best, item, node, depth = np.full(len(words), -1), np.arange(len(words)), np.zeros(len(words), np.int32), 0
+        while len(item):  # the next word's space ends a search, as no piece reaches across it
+            node = self.child[self.row[node], data[start[item] + depth]]
+            item, node, depth = item[node >= 0], node[node >= 0], depth + 1
+            piece = self.vocabulary.piece_at[node]
+            best[item[piece >= 0]] = piece[piece >= 0]
+        return best
+
     def _build(self, start: int) -> None:
         v, size = self.vocabulary, self.used - start
         data = np.frombuffer(b"".join(self.new), np.uint8)
