@@ -38,8 +38,9 @@ GRAM = 50
 CHUNK = 1 << 19
 MIX = np.uint64(0x9E3779B97F4A7C15)
 BASES = (0x5851F42D4C957F2D, 0x2545F4914F6CDD1D)
-ORDER = ("no_id", "doc_id", "row", "at")
-FOUND = "one long, two long, no_id boolean, doc_id long, row long, at long, low long, high long, repeat boolean"
+ORDER = ("doc_id", "row", "at")
+NO_ID = (1 << 63) - 1  # rows without an id come last
+FOUND = "one long, two long, doc_id long, row long, at long, low long, high long, repeat boolean"
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -98,19 +99,30 @@ def _buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _settled(batch: pa.RecordBatch, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """Records of a batch's suffixes; all but the earliest of an equal group are marked as repeats."""
-    text = columns.pop("text")
-    doc = {k: batch[k].to_numpy(zero_copy_only=False)[text] for k in ("no_id", "doc_id", "row")}
+    """Records of a batch's suffixes; of an equal group all but the earliest are repeats.
+
+    Repeats need not meet any other suffix, so those that touch are joined into
+    one record and dealt out evenly.
+    """
+    text = columns["text"]
+    doc = {k: batch[k].to_numpy()[text] for k in ("doc_id", "row")}
     columns = {"one": columns["one"].view(np.int64), "two": columns["two"].view(np.int64)} | doc | {
-        k: columns[k] for k in ("at", "low", "high")
+        k: columns[k] for k in ("at", "low", "high", "text")
     }
     order = np.lexsort([columns[k] for k in (*reversed(ORDER), "two", "one")])
-    columns = {k: v[order] for k, v in columns.items()}
     repeat = np.zeros(len(order), bool)
-    repeat[1:] = (columns["one"][1:] == columns["one"][:-1]) & (columns["two"][1:] == columns["two"][:-1])
-    # nothing needs to meet a settled suffix any more, so they are dealt out evenly
-    columns["one"][repeat] = _mixed((columns["row"][repeat] << 20 ^ columns["at"][repeat]).view(np.uint64)).view(np.int64)
-    return pa.RecordBatch.from_pydict(columns | {"repeat": repeat})
+    one, two = columns["one"][order], columns["two"][order]
+    repeat[order[1:]] = (one[1:] == one[:-1]) & (two[1:] == two[:-1])
+    open_ = {k: v[~repeat] for k, v in columns.items()}
+    shut = {k: v[repeat] for k, v in columns.items()}  # still in the order of text and place
+    starts = np.ones(len(shut["at"]), bool)
+    starts[1:] = (shut["text"][1:] != shut["text"][:-1]) | (shut["low"][1:] > shut["high"][:-1])
+    first = np.flatnonzero(starts)
+    high = np.maximum.reduceat(shut["high"], first) if len(first) else first
+    shut = {k: v[first] for k, v in shut.items()} | {"high": high}
+    shut["one"] = _mixed((shut["row"] << 20 ^ shut["at"]).view(np.uint64)).view(np.int64)
+    joined = {k: np.concatenate((open_[k], shut[k])) for k in columns if k != "text"}
+    return pa.RecordBatch.from_pydict(joined | {"repeat": np.arange(len(joined["at"])) >= len(open_["at"])})
 
 
 def _first_digits(batches: Iterator[pa.RecordBatch], width: int, gram: int) -> Iterator[pa.RecordBatch]:
@@ -202,10 +214,8 @@ def without_repeats(docs: DataFrame, width: int = WIDTH, gram: int = GRAM) -> Da
     """
     body = F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("body")
     texts = with_row(docs.select(F.col("doc_id").cast("long"), body))
-    marked = texts.select(
-        "row", F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.col("doc_id").isNull().alias("no_id"), "body"
-    )
-    starts = marked.mapInArrow(partial(_first_digits, width=width, gram=gram), FOUND)
+    doc_id = F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id")
+    starts = texts.select("row", doc_id, "body").mapInArrow(partial(_first_digits, width=width, gram=gram), FOUND)
     alike = Window.partitionBy("one")
     before = F.lag("two").over(alike.orderBy("two", *ORDER))
     passed = materialize(
@@ -218,15 +228,11 @@ def without_repeats(docs: DataFrame, width: int = WIDTH, gram: int = GRAM) -> Da
     )
     bodies = texts.repartition("row")
     edges = passed.where("not repeat").groupBy("row").agg(F.collect_list(F.struct("low", "high")).alias("edges"))
-    windows = bodies.join(edges, "row").select(
-        "row", F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.col("doc_id").isNull().alias("no_id"), "body", "edges"
-    ).mapInArrow(partial(_windows, width=width), FOUND)
+    windows = bodies.join(edges, "row").select("row", doc_id, "body", "edges").mapInArrow(partial(_windows, width=width), FOUND)
     place = F.row_number().over(Window.partitionBy("one", "two").orderBy(*ORDER))
     late = windows.withColumn("place", place).where("repeat or place > 1").select("row", "low", "high")
-    spans = materialize(
-        passed.where("repeat").select("row", "low", "high").unionByName(late)
-        .groupBy("row").agg(F.collect_list(F.struct("low", "high")).alias("spans")),
-        "spans",
+    spans = passed.where("repeat").select("row", "low", "high").unionByName(late).groupBy("row").agg(
+        F.collect_list(F.struct("low", "high")).alias("spans")
     )
     return bodies.join(spans, "row", "left").select("row", "doc_id", "body", "spans").mapInArrow(
         _cut, "row long, doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"

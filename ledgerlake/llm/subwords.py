@@ -372,7 +372,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, samples: int = SAMPLES) -> D
 
 def _decode(batches: Iterator[pa.RecordBatch], pieces: list[bytes]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        body = [b"".join(map(pieces.__getitem__, ids.values.to_numpy())) for ids in batch["ids"]]
+        body = [b"".join(map(pieces.__getitem__, ids.values.to_numpy().tolist())) for ids in batch["ids"]]
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(body, pa.binary())], [*batch.schema.names, "body"])
 
 
