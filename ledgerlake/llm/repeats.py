@@ -38,9 +38,9 @@ GRAM = 50
 CHUNK = 1 << 19
 MIX = np.uint64(0x9E3779B97F4A7C15)
 BASES = (0x5851F42D4C957F2D, 0x2545F4914F6CDD1D)
-ORDER = ("doc_id", "row", "at")
+ORDER = ("doc_id", "row", "low")
 NO_ID = (1 << 63) - 1  # rows without an id come last
-FOUND = "one long, two long, doc_id long, row long, at long, low long, high long, repeat boolean"
+FOUND = "one long, two long, doc_id long, row long, low long, size long, repeat boolean"
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -107,7 +107,7 @@ def _settled(batch: pa.RecordBatch, columns: dict[str, np.ndarray]) -> pa.Record
     text = columns["text"]
     doc = {k: batch[k].to_numpy()[text] for k in ("doc_id", "row")}
     columns = {"one": columns["one"].view(np.int64), "two": columns["two"].view(np.int64)} | doc | {
-        k: columns[k] for k in ("at", "low", "high", "text")
+        k: columns[k] for k in ("low", "high", "text")
     }
     order = np.lexsort([columns[k] for k in (*reversed(ORDER), "two", "one")])
     repeat = np.zeros(len(order), bool)
@@ -115,14 +115,15 @@ def _settled(batch: pa.RecordBatch, columns: dict[str, np.ndarray]) -> pa.Record
     repeat[order[1:]] = (one[1:] == one[:-1]) & (two[1:] == two[:-1])
     open_ = {k: v[~repeat] for k, v in columns.items()}
     shut = {k: v[repeat] for k, v in columns.items()}  # still in the order of text and place
-    starts = np.ones(len(shut["at"]), bool)
+    starts = np.ones(len(shut["low"]), bool)
     starts[1:] = (shut["text"][1:] != shut["text"][:-1]) | (shut["low"][1:] > shut["high"][:-1])
     first = np.flatnonzero(starts)
     high = np.maximum.reduceat(shut["high"], first) if len(first) else first
     shut = {k: v[first] for k, v in shut.items()} | {"high": high}
-    shut["one"] = _mixed((shut["row"] << 20 ^ shut["at"]).view(np.uint64)).view(np.int64)
+    shut["one"] = _mixed((shut["row"] << 20 ^ shut["low"]).view(np.uint64)).view(np.int64)
     joined = {k: np.concatenate((open_[k], shut[k])) for k in columns if k != "text"}
-    return pa.RecordBatch.from_pydict(joined | {"repeat": np.arange(len(joined["at"])) >= len(open_["at"])})
+    joined["size"] = joined.pop("high") - joined["low"]
+    return pa.RecordBatch.from_pydict(joined | {"repeat": np.arange(len(joined["low"])) >= len(open_["low"])})
 
 
 def _first_digits(batches: Iterator[pa.RecordBatch], width: int, gram: int) -> Iterator[pa.RecordBatch]:
@@ -132,7 +133,7 @@ def _first_digits(batches: Iterator[pa.RecordBatch], width: int, gram: int) -> I
     hashes = Rolling(CHUNK + 2 * halo, BASES[0])
     for batch in batches:
         data, starts = _buffer(batch["body"])
-        found: dict[str, list] = {k: [] for k in ("one", "two", "text", "at", "low", "high")}
+        found: dict[str, list] = {k: [] for k in ("one", "two", "text", "low", "high")}
         for low, high, start, end in _chunks(starts, halo):
             hashes.read(data[start:end])
             if end - start < width:
@@ -147,12 +148,12 @@ def _first_digits(batches: Iterator[pa.RecordBatch], width: int, gram: int) -> I
             at, text, left, right = (x[inside] for x in (at, text, left, right))
             shape = ((at - left) * (2 * width) + right - at).astype(np.uint64)
             for k, v in (
-                ("one", grams[at - start]), ("text", text), ("at", at - starts[text]),
+                ("one", grams[at - start]), ("text", text),
                 ("two", _mixed(hashes.of(left - start, right - start) + shape * MIX)),
                 ("low", left - starts[text]), ("high", right - starts[text]),
             ):
                 found[k].append(v)
-        if found["at"]:
+        if found["low"]:
             yield _settled(batch, {k: np.concatenate(v) for k, v in found.items()})
 
 
@@ -180,7 +181,7 @@ def _windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Recor
             at = at - starts[text]
             yield _settled(batch, {
                 "one": np.concatenate(keys[0]), "two": np.concatenate(keys[1]),
-                "text": text, "at": at, "low": at, "high": at + width,
+                "text": text, "low": at, "high": at + width,
             })
 
 
@@ -222,7 +223,7 @@ def without_repeats(docs: DataFrame, width: int = WIDTH, gram: int = GRAM) -> Da
         starts.withColumns({
             "edge": F.min("two").over(alike) != F.max("two").over(alike),
             "again": F.coalesce(before == F.col("two"), F.lit(False)),
-        }).select("row", "low", "high", "edge", (F.col("repeat") | F.col("again")).alias("repeat"))
+        }).select("row", "low", (F.col("low") + F.col("size")).alias("high"), "edge", (F.col("repeat") | F.col("again")).alias("repeat"))
         .where("repeat or edge").drop("edge"),
         "starts",
     )
@@ -230,7 +231,9 @@ def without_repeats(docs: DataFrame, width: int = WIDTH, gram: int = GRAM) -> Da
     edges = passed.where("not repeat").groupBy("row").agg(F.collect_list(F.struct("low", "high")).alias("edges"))
     windows = bodies.join(edges, "row").select("row", doc_id, "body", "edges").mapInArrow(partial(_windows, width=width), FOUND)
     place = F.row_number().over(Window.partitionBy("one", "two").orderBy(*ORDER))
-    late = windows.withColumn("place", place).where("repeat or place > 1").select("row", "low", "high")
+    late = windows.withColumn("place", place).where("repeat or place > 1").select(
+        "row", "low", (F.col("low") + F.col("size")).alias("high")
+    )
     spans = passed.where("repeat").select("row", "low", "high").unionByName(late).groupBy("row").agg(
         F.collect_list(F.struct("low", "high")).alias("spans")
     )
