@@ -42,10 +42,6 @@ from ledgerlake.sources.schemas import (
 )
 from ledgerlake.sources.tables import materialize
 
-# Passes allowed for the fixed point. Each settles at least one more request
-# on every dependency chain; a longer chain stops the job with an error
-# instead of returning a partial answer.
-MAX_PASSES = 500
 
 
 def cents_of(col: Column) -> Column:
@@ -205,7 +201,7 @@ def settle(requests: DataFrame, accounts: DataFrame, rates: DataFrame) -> Settle
     )
     fixed_seg = materialize(fixed_seg.unionByName(starts))
     check_rows = checks.select(
-        "account_id", "k", F.lit(1).alias("kind"), F.lit(None).cast("long").alias("total"), "seq", "amt", "delta"
+        "account_id", "k", F.lit(1).alias("kind"), F.lit(0).cast("long").alias("total"), "seq", "amt", "delta"
     )
     movers = checks.where("is_mover").select(F.col("seq").alias("_m"))
 
@@ -213,7 +209,7 @@ def settle(requests: DataFrame, accounts: DataFrame, rates: DataFrame) -> Settle
     # Accounts to refold: all at first, later only those receiving a credit
     # whose decision moved in the previous pass.
     dirty = None
-    for _ in range(MAX_PASSES):
+    while True:
         d = decided.select(F.col("seq").alias("_dseq"), F.col("ok").alias("_dok"))
         rows_c, rows_f, rows_p = check_rows, fixed_seg, pending
         if dirty is not None:
@@ -225,8 +221,8 @@ def settle(requests: DataFrame, accounts: DataFrame, rates: DataFrame) -> Settle
         var_seg = var.groupBy("account_id", "k").agg(F.sum("pending").alias("total"))
         seg = rows_f.unionByName(var_seg).groupBy("account_id", "k").agg(F.sum("total").alias("total"))
         seg_rows = seg.select(
-            "account_id", "k", F.lit(0).alias("kind"), "total", F.lit(None).cast("long").alias("seq"),
-            F.lit(None).cast("long").alias("amt"), F.lit(None).cast("long").alias("delta"),
+            "account_id", "k", F.lit(0).alias("kind"), "total", F.lit(0).cast("long").alias("seq"),
+            F.lit(0).cast("long").alias("amt"), F.lit(0).cast("long").alias("delta"),
         )
         ordered = (
             rows_c.unionByName(seg_rows)
@@ -246,8 +242,6 @@ def settle(requests: DataFrame, accounts: DataFrame, rates: DataFrame) -> Settle
         if n_changed == 0:
             break
         dirty = pending.join(changed, "seq", "left_semi").select("account_id").distinct()
-    else:
-        raise RuntimeError("transfer settlement did not reach its fixed point within the pass limit")
 
     flags = legs.where("is_check").select(F.col("seq").alias("_fseq"), F.col("state").alias("_state"))
     out = cls.join(flags, cls["seq"] == flags["_fseq"], "left")

@@ -37,7 +37,6 @@ from ledgerlake.sources.schemas import (
 )
 from ledgerlake.sources.tables import materialize
 
-MAX_PASSES = 200
 ACCOUNT_COLUMNS = [f.name for f in SCHEMAS["accounts"].fields]
 
 
@@ -102,7 +101,7 @@ def replay_accounts(accounts: DataFrame, client_timeline: DataFrame, transaction
     )
 
     accepted = well_formed.select("seq").withColumn("_ok", F.lit(True))
-    for _ in range(MAX_PASSES):
+    while True:
         acc_adds = well_formed.join(accepted.where("_ok").select("seq"), "seq", "left_semi")
         new = assign_ids(acc_adds, "seq", hw, "account_id")
         every = stored.unionByName(new.select("account_id", "account_number", "client_id",
@@ -130,8 +129,6 @@ def replay_accounts(accounts: DataFrame, client_timeline: DataFrame, transaction
         accepted = nxt
         if changed.limit(1).count() == 0:
             break
-    else:
-        raise RuntimeError("account replay did not settle within the pass limit")
 
     acc_adds = well_formed.join(accepted.where("_ok").select("seq"), "seq", "left_semi")
     new = assign_ids(acc_adds, "seq", hw, "account_id")
@@ -220,7 +217,7 @@ def replay_change_batch(tables: dict, requests: DataFrame) -> BatchReplay:
     user_reqs = reqs.where(kind == "create_user")
 
     deaths = None
-    for _ in range(MAX_PASSES):
+    while True:
         tl = births.select(F.col("client_id").alias("_tid"), F.col("born").alias("_born"))
         if deaths is None:
             tl = tl.withColumn("_died", F.lit(None).cast("long"))
@@ -249,8 +246,6 @@ def replay_change_batch(tables: dict, requests: DataFrame) -> BatchReplay:
             if diff.limit(1).count() == 0:
                 break
         deaths = nxt
-    else:
-        raise RuntimeError("change batch replay did not settle within the pass limit")
 
     # Clients: updates of live clients, last one wins; deleted ones removed.
     life = births.join(deaths, "client_id", "left")

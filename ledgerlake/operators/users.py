@@ -10,8 +10,10 @@ earliest undecided one per key and the fixed point is the sequential answer.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -25,10 +27,6 @@ from ledgerlake.sources.schemas import (
 )
 from ledgerlake.sources.tables import materialize
 
-# A pass settles at least one request per key; beyond this many passes the
-# input holds an unusually long dependency chain and the job stops rather
-# than return a partial answer.
-MAX_PASSES = 200
 
 USER_COLUMNS = [f.name for f in SCHEMAS["bank_users"].fields]
 
@@ -53,7 +51,7 @@ def first_on_both_keys(candidates: DataFrame, key1: str, key2: str) -> DataFrame
     """
     remaining = candidates
     accepted = None
-    for _ in range(MAX_PASSES):
+    while True:
         w1 = Window.partitionBy(key1)
         w2 = Window.partitionBy(key2)
         marked = remaining.withColumn(
@@ -72,8 +70,6 @@ def first_on_both_keys(candidates: DataFrame, key1: str, key2: str) -> DataFrame
         remaining = materialize(rest)
         if remaining.limit(1).count() == 0:
             break
-    else:
-        raise RuntimeError("create_users: key conflicts did not settle within the pass limit")
     if accepted is None:
         return candidates.limit(0)
     return accepted
@@ -104,7 +100,9 @@ def create_users(users: DataFrame, clients: DataFrame | None, requests: DataFram
         (F.col("password").isNull(), "password is missing"),
     ]))
     invalid = rejects_of(r, None)
-    valid = r.where(F.col("_reason").isNull()).select("seq", "ts", "client_id", "username", "password")
+    valid = r.where(F.col("_reason").isNull()).select(
+        "seq", "ts", "client_id", "username", sha256_bytes(F.col("password")).alias("hashed_password")
+    )
     held_c = users.select(F.col("client_id").alias("_hc"))
     held_u = users.select(F.col("username").alias("_hu"))
     free = valid.join(held_c, valid["client_id"] == held_c["_hc"], "left_anti")
@@ -115,7 +113,7 @@ def create_users(users: DataFrame, clients: DataFrame | None, requests: DataFram
         F.lit("client already has a user or username is taken").alias("reason"),
     )
     new = assign_ids(accepted, "seq", high_water_mark(users, "user_id"), "user_id").select(
-        "user_id", "client_id", "username", sha256_bytes(F.col("password")).alias("hashed_password"),
+        "user_id", "client_id", "username", "hashed_password",
         F.lit(None).cast("timestamp_ntz").alias("last_login"),
         cut_to_seconds(F.col("ts")).alias("last_password_change"), F.col("seq").alias("born"),
     )
@@ -158,6 +156,20 @@ def last_success(result: DataFrame) -> DataFrame:
     return result.where("success").groupBy("user_id").agg(cut_to_seconds(F.max("ts")).alias("_last"))
 
 
+def replay_passwords(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Decide calls sorted by user and seq in one pass that holds one hash at a time."""
+    user, current = None, None
+    for calls in frames:
+        accepted = []
+        for user_id, stored, old, new in zip(calls["user_id"], calls["_stored"], calls["_old"], calls["_new"], strict=True):
+            if user_id != user:
+                user, current = user_id, stored
+            accepted.append(old is not None and old == current)
+            if accepted[-1]:
+                current = new
+        yield calls[["seq", "ts", "user_id", "_new"]].assign(_ok=accepted)
+
+
 def change_passwords(users: DataFrame, requests: DataFrame) -> UserBatch:
     """change_password calls per user in seq order: a call succeeds when its
     old password hashes to the user's current hash, which is the stored one
@@ -176,23 +188,8 @@ def change_passwords(users: DataFrame, requests: DataFrame) -> UserBatch:
         .otherwise(sha256_bytes(F.col("password"))).alias("_old"),
         sha256_bytes(F.col("new_password")).alias("_new"),
     )
-    # Start from "every call succeeds" and refine: each pass recomputes the
-    # hash in force before each call from the previous pass's decisions.
-    state = materialize(cand.withColumn("_ok", F.lit(True)))
-    before = Window.partitionBy("user_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    for _ in range(MAX_PASSES):
-        current = F.coalesce(F.last(F.when(F.col("_ok"), F.col("_new")), ignorenulls=True).over(before),
-                             F.col("_stored"))
-        nxt = state.withColumn("_was", F.col("_ok")).withColumn(
-            "_ok", F.coalesce(F.col("_old") == current, F.lit(False))
-        )
-        nxt = materialize(nxt)
-        if nxt.where(F.col("_ok") != F.col("_was")).limit(1).count() == 0:
-            state = nxt.drop("_was")
-            break
-        state = nxt.drop("_was")
-    else:
-        raise RuntimeError("change_passwords: password chains did not settle within the pass limit")
+    in_order = cand.repartition("user_id").sortWithinPartitions("user_id", "seq")
+    state = materialize(in_order.mapInPandas(replay_passwords, "seq long, ts timestamp_ntz, user_id long, _new binary, _ok boolean"))
     wrong = state.where(~F.col("_ok")).select(
         "seq", F.lit(ERR_WRONG_OLD_PASSWORD).cast("int").alias("error_code"),
         F.lit("old password does not match").alias("reason"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators.replay import replay_change_batch
 from ledgerlake.plans.common import distinct_requests, load
-from ledgerlake.sources.tables import table_path, write_table
+from ledgerlake.sources.tables import output_dir, table_path, write_table
 
 BATCH_TABLES = [
     "accounts", "bank_clients", "exchange_rates", "bank_users", "employees", "departments",
@@ -26,10 +26,10 @@ def apply_change_requests(spark: SparkSession, tables_dir: str, out_dir: str | N
     (cr,) = load(spark, tables_dir, "change_requests")
     reqs = distinct_requests(cr)
     res = replay_change_batch(tables, reqs)
-    if out_dir is not None:
-        for name, df in res.tables.items():
-            write_table(df, table_path(out_dir, name))
-        write_table(res.rejects, table_path(out_dir, "rejects"))
+    out_dir = output_dir(spark, out_dir, "apply_change_requests")
+    for name, df in res.tables.items():
+        write_table(df, table_path(out_dir, name))
+    write_table(res.rejects, table_path(out_dir, "rejects"))
     refused = res.rejects.select("seq").distinct().withColumn("_refused", F.lit(1))
     return reqs.join(refused, "seq", "left").groupBy("kind").agg(
         F.count(F.lit(1)).alias("requests"), F.sum(F.coalesce("_refused", F.lit(0))).cast("long").alias("refused")

@@ -15,6 +15,7 @@ from ledgerlake.sources.schemas import (
     BANK_TABLES, DOMAIN_TABLES, FOREIGN_KEYS, NOT_NULL, SCHEMAS, STORED_TABLES, UNIQUE_KEYS,
 )
 from ledgerlake.sources.tables import (
+    materialize, output_dir,
     empty_table, table_path, typed_scan, with_defaults, write_table,
 )
 
@@ -41,8 +42,8 @@ def insert_with_defaults(spark: SparkSession, tables_dir: str, out_dir: str | No
     """
     clients, cr = load(spark, tables_dir, "bank_clients", "change_requests")
     new = with_defaults(new_client_rows(clients, cr), "bank_clients")
-    if out_dir is not None:
-        write_table(new, table_path(out_dir, "bank_clients"), mode="append")
+    out_dir = output_dir(spark, out_dir, "insert_with_defaults")
+    write_table(new, table_path(out_dir, "bank_clients"), mode="append")
     return clients.unionByName(new)
 
 
@@ -94,14 +95,15 @@ def purge_tables(spark: SparkSession, tables_dir: str, chosen: list[str] | None
     """Empty the chosen tables, children before parents, refusing any parent
     whose children stay. With ``out_dir`` purged tables are written there
     empty with their schema; refused ones are left untouched."""
-    chosen = list(chosen or PURGE_TABLES)
+    chosen = list(PURGE_TABLES if chosen is None else chosen)
+    out_dir = output_dir(spark, out_dir, "purge_tables")
     tables = dict(zip(PURGE_TABLES, load(spark, tables_dir, *PURGE_TABLES)))
     decision = purge_decisions(tables, chosen)
     rows = []
     for t in chosen:
         before = tables[t].count()
         rows.append((t, before, decision[t], 0 if decision[t] else before))
-        if out_dir is not None and decision[t]:
+        if decision[t]:
             write_table(empty_table(spark, t), table_path(out_dir, t))
     return spark.createDataFrame(
         rows, "table_name string, rows_before bigint, purged boolean, rows_after bigint"
@@ -141,36 +143,29 @@ def flag_rows(name: str, deduped: dict[str, DataFrame]) -> DataFrame:
 
 def ingest_bank_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load every bank table typed, drop identical repeats, quarantine rows
-    breaking a schema rule and (with ``out_dir``) write the clean tables and
-    one quarantine table holding each bad row with its findings."""
+    breaking a schema rule, and write the clean tables and one
+    quarantine table holding each bad row with its findings."""
+    out_dir = output_dir(spark, out_dir, "ingest_bank_tables")
     raw = dict(zip(BANK_TABLES, load(spark, tables_dir, *BANK_TABLES)))
-    deduped = {t: df.distinct() for t, df in raw.items()}
+    deduped = {t: materialize(df.distinct(), t) for t, df in raw.items()}
     stats = []
     quarantine = []
     for t in BANK_TABLES:
-        read = raw[t].count()
+        read, n_distinct, n_bad = raw[t].count(), deduped[t].count(), 0
+        clean = deduped[t]
         if t in STORED_TABLES:
-            flagged = flag_rows(t, deduped)
+            flagged = materialize(flag_rows(t, deduped), t)
             bad = F.size("_findings") > 0
             clean = flagged.where(~bad).drop("_findings")
-            q = flagged.where(bad).select(
+            n_bad = flagged.where(bad).count()
+            quarantine.append(flagged.where(bad).select(
                 F.lit(t).alias("table_name"),
                 F.to_json(F.struct(*[c for c in flagged.columns if c != "_findings"])).alias("row"),
                 F.col("_findings").alias("findings"),
-            )
-        else:
-            clean, q = deduped[t], None
-        if out_dir is not None:
-            write_table(clean, table_path(out_dir, t))
-            n_clean = spark.read.parquet(table_path(out_dir, t)).count()
-            if q is not None:
-                write_table(q, table_path(out_dir, "quarantine"), mode="append")
-        else:
-            n_clean = clean.count()
-        n_distinct = deduped[t].count()
-        stats.append((t, read, read - n_distinct, n_distinct - n_clean, n_clean))
-        if q is not None:
-            quarantine.append(q)
+            ))
+        write_table(clean, table_path(out_dir, t))
+        stats.append((t, read, read - n_distinct, n_bad, n_distinct - n_bad))
+    write_table(reduce(DataFrame.unionByName, quarantine), table_path(out_dir, "quarantine"))
     return spark.createDataFrame(
         stats,
         "table_name string, rows_read bigint, rows_repeated bigint, rows_quarantined bigint, rows_clean bigint",

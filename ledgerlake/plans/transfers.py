@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlake.operators import ledger, tiers
 from ledgerlake.plans.common import DEFAULT_AS_OF, distinct_requests, load
 from ledgerlake.sources.schemas import HOME_CURRENCY, VIP_THRESHOLD
-from ledgerlake.sources.tables import table_path, write_table
+from ledgerlake.sources.tables import materialize, output_dir, table_path, write_table
 
 
 def _settle(spark: SparkSession, tables_dir: str):
@@ -25,17 +25,26 @@ def transfer_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger.decisions_view(s)
 
 
-def transfer_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The account table after all accepted transfers."""
+def transfer_balances(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The account table after all accepted transfers, written as the next snapshot."""
     s, accounts, _ = _settle(spark, tables_dir)
-    return ledger.balances_after(s, accounts)
+    path = table_path(output_dir(spark, out_dir, "transfer_balances"), "accounts")
+    write_table(ledger.balances_after(s, accounts), path)
+    return spark.read.parquet(path)
 
 
-def transfer_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Settled-transaction rows for the accepted transfers."""
+def transfer_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Settled-transaction rows for the accepted transfers.
+
+    The next log, which is the stored one with these rows at its end, is
+    written as a whole, so a second run replaces it and adds nothing.
+    """
     s, _, _ = _settle(spark, tables_dir)
     (tx,) = load(spark, tables_dir, "account_transactions")
-    return ledger.log_rows(s, ledger.transaction_high_water(tx))
+    rows = materialize(ledger.log_rows(s, ledger.transaction_high_water(tx)), "log")
+    path = table_path(output_dir(spark, out_dir, "transfer_log"), "account_transactions")
+    write_table(tx.unionByName(rows), path)
+    return rows
 
 
 def settle_transfers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -44,12 +53,12 @@ def settle_transfers(spark: SparkSession, tables_dir: str, out_dir: str | None =
     rejects are written there, all from one set of decisions."""
     s, accounts, _ = _settle(spark, tables_dir)
     rejects = ledger.rejects_view(s)
-    if out_dir is not None:
-        (tx,) = load(spark, tables_dir, "account_transactions")
-        new_log = ledger.log_rows(s, ledger.transaction_high_water(tx))
-        write_table(ledger.balances_after(s, accounts), table_path(out_dir, "accounts"))
-        write_table(tx.unionByName(new_log), table_path(out_dir, "account_transactions"))
-        write_table(rejects, table_path(out_dir, "rejects_settle_transfers"))
+    out_dir = output_dir(spark, out_dir, "settle_transfers")
+    (tx,) = load(spark, tables_dir, "account_transactions")
+    new_log = ledger.log_rows(s, ledger.transaction_high_water(tx))
+    write_table(ledger.balances_after(s, accounts), table_path(out_dir, "accounts"))
+    write_table(tx.unionByName(new_log), table_path(out_dir, "account_transactions"))
+    write_table(rejects, table_path(out_dir, "rejects_settle_transfers"))
     return rejects
 
 
@@ -62,10 +71,10 @@ def settle_and_refresh_tiers(spark: SparkSession, tables_dir: str, as_of=DEFAULT
     (clients,) = load(spark, tables_dir, "bank_clients")
     new_accounts = ledger.balances_after(s, accounts)
     result = tiers.refresh_vip_status(clients, new_accounts, rates, as_of, threshold, home)
-    if out_dir is not None:
-        (tx,) = load(spark, tables_dir, "account_transactions")
-        write_table(new_accounts, table_path(out_dir, "accounts"))
-        write_table(tx.unionByName(ledger.log_rows(s, ledger.transaction_high_water(tx))),
-                    table_path(out_dir, "account_transactions"))
-        write_table(tiers.with_new_status(clients, result), table_path(out_dir, "bank_clients"))
+    out_dir = output_dir(spark, out_dir, "settle_and_refresh_tiers")
+    (tx,) = load(spark, tables_dir, "account_transactions")
+    write_table(new_accounts, table_path(out_dir, "accounts"))
+    write_table(tx.unionByName(ledger.log_rows(s, ledger.transaction_high_water(tx))),
+                table_path(out_dir, "account_transactions"))
+    write_table(tiers.with_new_status(clients, result), table_path(out_dir, "bank_clients"))
     return result

@@ -15,16 +15,16 @@ from ledgerlake.operators import tiers
 from ledgerlake.operators import users as ops
 from ledgerlake.plans.common import DEFAULT_AS_OF, distinct_requests, load, requests_of_kind
 from ledgerlake.sources.schemas import HOME_CURRENCY, VIP_STATUS, VIP_THRESHOLD
-from ledgerlake.sources.tables import scan_or_empty, table_path, write_table
+from ledgerlake.sources.tables import materialize, output_dir, scan_or_empty, table_path, write_table
 
 
 def create_users(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Accepted create_user requests as new user rows, first come first served."""
     users, clients, cr = load(spark, tables_dir, "bank_users", "bank_clients", "change_requests")
     res = ops.create_users(users, clients, requests_of_kind(cr, "create_user"))
-    if out_dir is not None:
-        write_table(res.users, table_path(out_dir, "bank_users"))
-        write_table(res.rejects, table_path(out_dir, "rejects_create_users"))
+    out_dir = output_dir(spark, out_dir, "create_users")
+    write_table(res.users, table_path(out_dir, "bank_users"))
+    write_table(res.rejects, table_path(out_dir, "rejects_create_users"))
     return res.result.drop("born")
 
 
@@ -32,8 +32,8 @@ def verify_logins(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     """Outcome of every distinct login attempt; successes update last_login."""
     users, attempts = load(spark, tables_dir, "bank_users", "login_attempts")
     res = ops.verify_logins(users, distinct_requests(attempts))
-    if out_dir is not None:
-        write_table(res.users, table_path(out_dir, "bank_users"))
+    out_dir = output_dir(spark, out_dir, "verify_logins")
+    write_table(res.users, table_path(out_dir, "bank_users"))
     return res.result
 
 
@@ -41,9 +41,9 @@ def change_passwords(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """The user table after a batch of password changes applied in order."""
     users, cr = load(spark, tables_dir, "bank_users", "change_requests")
     res = ops.change_passwords(users, requests_of_kind(cr, "change_password"))
-    if out_dir is not None:
-        write_table(res.users, table_path(out_dir, "bank_users"))
-        write_table(res.rejects, table_path(out_dir, "rejects_change_passwords"))
+    out_dir = output_dir(spark, out_dir, "change_passwords")
+    write_table(res.users, table_path(out_dir, "bank_users"))
+    write_table(res.rejects, table_path(out_dir, "rejects_change_passwords"))
     return res.users
 
 
@@ -52,9 +52,11 @@ def archive_inactive_users(spark: SparkSession, tables_dir: str, as_of=DEFAULT_A
     """Users idle for more than three calendar months, moved to the archive."""
     (users,) = load(spark, tables_dir, "bank_users")
     res = ops.archive_inactive_users(users, as_of)
-    if out_dir is not None:
-        write_table(res.users, table_path(out_dir, "bank_users"))
-        write_table(res.archived, table_path(out_dir, "inactive_users"), mode="append")
+    out_dir = output_dir(spark, out_dir, "archive_inactive_users")
+    write_table(res.users, table_path(out_dir, "bank_users"))
+    moved = scan_or_empty(spark, out_dir, "inactive_users").select("user_id", "archive_date")
+    new = res.archived.join(moved, ["user_id", "archive_date"], "left_anti").select(*res.archived.columns)
+    write_table(new, table_path(out_dir, "inactive_users"), mode="append")
     return res.archived
 
 
@@ -62,10 +64,12 @@ def flag_password_expiry(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_
                          out_dir: str | None = None) -> DataFrame:
     """Password-expiry notices for users whose password is over three months old."""
     (users,) = load(spark, tables_dir, "bank_users")
+    out_dir = output_dir(spark, out_dir, "flag_password_expiry")
     notes = scan_or_empty(spark, tables_dir, "password_notifications")
-    new = ops.flag_password_expiry(users, as_of, notes)
-    if out_dir is not None:
-        write_table(new, table_path(out_dir, "password_notifications"), mode="append")
+    if out_dir != tables_dir:
+        notes = notes.unionByName(scan_or_empty(spark, out_dir, "password_notifications"))
+    new = materialize(ops.flag_password_expiry(users, as_of, notes), "notices")
+    write_table(new, table_path(out_dir, "password_notifications"), mode="append")
     return new
 
 
@@ -87,14 +91,14 @@ def daily_maintenance(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
         clients.select(F.col("client_id").alias("_cid"), F.col("status").alias("_old")),
         F.col("client_id") == F.col("_cid"),
     ).where((F.col("status") == F.lit(VIP_STATUS)) & ~F.col("_old").eqNullSafe(F.lit(VIP_STATUS)))
-    if out_dir is not None:
-        write_table(archive.users, table_path(out_dir, "bank_users"))
-        old_archive = scan_or_empty(spark, tables_dir, "inactive_users")
-        write_table(old_archive.unionByName(archive.archived), table_path(out_dir, "inactive_users"))
-        write_table(notes.unionByName(notices), table_path(out_dir, "password_notifications"))
-        write_table(tiers.with_new_status(clients, promoted), table_path(out_dir, "bank_clients"))
-        for t in ("accounts", "exchange_rates"):
-            write_table(load(spark, tables_dir, t)[0], table_path(out_dir, t))
+    out_dir = output_dir(spark, out_dir, "daily_maintenance")
+    write_table(archive.users, table_path(out_dir, "bank_users"))
+    old_archive = scan_or_empty(spark, tables_dir, "inactive_users")
+    write_table(old_archive.unionByName(archive.archived), table_path(out_dir, "inactive_users"))
+    write_table(notes.unionByName(notices), table_path(out_dir, "password_notifications"))
+    write_table(tiers.with_new_status(clients, promoted), table_path(out_dir, "bank_clients"))
+    for t in ("accounts", "exchange_rates"):
+        write_table(load(spark, tables_dir, t)[0], table_path(out_dir, t))
 
     def step(name: str, df: DataFrame) -> DataFrame:
         return df.agg(F.count(F.lit(1)).cast("long").alias("rows_affected")).select(

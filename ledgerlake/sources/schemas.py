@@ -189,7 +189,7 @@ VIP_THRESHOLD = 100000
 # Word placed between the owner's name and the currency in account names.
 ACCOUNT_WORD = "сметка"
 # The bank's staff mail domain.
-STAFF_MAIL_DOMAIN = "bankoftomarow.bg"
+STAFF_MAIL_DOMAIN = "staff.example"
 
 # Error codes written to rejects.error_code.
 ERR_SOURCE_MISSING = -20001

@@ -64,9 +64,25 @@ def empty_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.createDataFrame([], SCHEMAS[table])
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop path and its file system, so that any storage works."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    folder, files = _file_system(spark, path)
+    return files.exists(folder)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    folder, files = _file_system(spark, path)
+    return files.exists(folder) and files.getFileStatus(folder).isDirectory()
+
+
 def scan_or_empty(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     """typed_scan, or an empty table when the folder has none yet."""
-    if os.path.exists(table_path(tables_dir, table)):
+    if path_exists(spark, table_path(tables_dir, table)):
         return typed_scan(spark, tables_dir, table)
     return empty_table(spark, table)
 
@@ -87,21 +103,27 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh folder under the checkpoint root, unique to this call."""
-    return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    """A fresh folder under the checkpoint root, removed when the session's JVM ends."""
+    path = f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    folder, files = _file_system(spark, path)
+    files.deleteOnExit(folder)
+    return path
+
+
+def output_dir(spark: SparkSession, out_dir: str | None, job: str) -> str:
+    """Where a job writes its tables: the caller's folder or a fresh scratch one."""
+    return out_dir if out_dir is not None else scratch_path(spark, job)
 
 
 def materialize(df: DataFrame, label: str = "step") -> DataFrame:
     """Write ``df`` once below the shared checkpoint folder and read it back.
 
     This cuts the lineage, so a lost executor costs only the steps after the
-    written table. The folder is removed when the session's JVM ends.
+    written table.
     """
     spark = df.sparkSession
     path = scratch_path(spark, label)
     df.write.parquet(path)
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)
 
 

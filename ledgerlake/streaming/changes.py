@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators.replay import replay_change_batch
 from ledgerlake.plans.batch import BATCH_TABLES
-from ledgerlake.sources.tables import typed_scan
+from ledgerlake.sources.tables import output_dir, typed_scan
 from ledgerlake.streaming.common import (
-    batch_path, last_progress, output_dir, read_batches, read_feed, run_to_end, write_progress,
+    batch_path, last_progress, read_batches, read_feed, run_to_end, write_progress,
 )
 
 

@@ -1,7 +1,6 @@
 """Shared pieces of the Structured Streaming jobs.
 
-Feeds are Parquet files landing in a folder; a stream picks up every file
-whose name starts with the feed's table name. Each job keeps its outputs
+Feeds are Parquet files landing in a folder. Each job keeps its outputs
 under one output folder: the stream checkpoint, and per micro-batch a
 folder named for the batch id, so a retried batch overwrites the same data.
 A small ``progress`` table records, per finished batch, what the next batch
@@ -14,27 +13,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.sources.schemas import SCHEMAS
-from ledgerlake.sources.tables import clean_strings, scratch_path
+from ledgerlake.sources.tables import clean_strings, is_folder, path_exists, table_path
 
 
 def read_feed(spark: SparkSession, feed_dir: str, table: str, max_files: int | None = None) -> DataFrame:
-    """Stream a request feed under its declared schema, '' as NULL."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    """Stream a request feed under its declared schema, '' as NULL.
+
+    The feed is the folder ``<table>.parquet`` if there is one, else every
+    file of ``feed_dir`` whose name starts with the table's.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if is_folder(spark, table_path(feed_dir, table)):
+        feed_dir = table_path(feed_dir, table)
+    else:
+        reader = reader.option("pathGlobFilter", f"{table}*.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return clean_strings(reader.parquet(feed_dir))
 
 
-def output_dir(spark: SparkSession, out_dir: str | None, job: str) -> str:
-    return out_dir if out_dir is not None else scratch_path(spark, job)
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def batch_path(root: str, name: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{name}/batch={batch_id}"
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.calendar import cut_to_seconds
 from ledgerlake.operators.users import password_matches
-from ledgerlake.sources.tables import typed_scan
-from ledgerlake.streaming.common import batch_path, output_dir, read_batches, read_feed, run_to_end
+from ledgerlake.sources.tables import output_dir, typed_scan
+from ledgerlake.streaming.common import batch_path, read_batches, read_feed, run_to_end
 
 
 def stream_last_login(spark: SparkSession, tables_dir: str, feed_dir: str | None = None,

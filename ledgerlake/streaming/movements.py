@@ -21,9 +21,9 @@ from ledgerlake.operators.changes import first_failure
 from ledgerlake.operators.fx import bounded_broadcast
 from ledgerlake.operators.ids import assign_ids, high_water_mark
 from ledgerlake.sources.schemas import SCHEMAS
-from ledgerlake.sources.tables import typed_scan
+from ledgerlake.sources.tables import output_dir, typed_scan
 from ledgerlake.streaming.common import (
-    batch_path, last_progress, output_dir, read_batches, read_feed, run_to_end, write_progress,
+    batch_path, last_progress, read_batches, read_feed, run_to_end, write_progress,
 )
 
 OUT_SCHEMA = (
@@ -37,22 +37,19 @@ LOG_COLUMNS = [f.name for f in SCHEMAS["employee_department_movements"].fields]
 def carry_department(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Apply one employee's moves in seq order from its current department."""
     pdf = pd.concat(list(batches)).sort_values("seq")
-    if state.exists:
-        current, last_seq = state.get
-    else:
-        current, last_seq = None, None
+    current, last_seq = state.get if state.exists else (pdf["stored"].iloc[0], None)
+    current = None if pd.isna(current) else int(current)
     out = []
     for row in pdf.itertuples(index=False):
         if last_seq is not None and row.seq <= last_seq:
             continue
+        last_seq = int(row.seq)
         if row.reason is not None and not pd.isna(row.reason):
             out.append((row.seq, row.employee_id, None, None, row.movement_date, row.reason))
             continue
-        old = (None if pd.isna(row.stored) else int(row.stored)) if last_seq is None else current
-        out.append((row.seq, row.employee_id, old, int(row.department_id), row.movement_date, None))
-        current, last_seq = int(row.department_id), int(row.seq)
-    if last_seq is not None:
-        state.update((current, last_seq))
+        out.append((row.seq, row.employee_id, current, int(row.department_id), row.movement_date, None))
+        current = int(row.department_id)
+    state.update((current, last_seq))
     yield pd.DataFrame(out, columns=["seq", "employee_id", "old_department_id", "new_department_id",
                                      "movement_date", "reason"])
 

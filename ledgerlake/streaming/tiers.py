@@ -16,9 +16,9 @@ from ledgerlake.operators import tiers
 from ledgerlake.operators.replay import replay_accounts, static_timeline
 from ledgerlake.plans.common import DEFAULT_AS_OF
 from ledgerlake.sources.schemas import HOME_CURRENCY, VIP_THRESHOLD
-from ledgerlake.sources.tables import typed_scan
+from ledgerlake.sources.tables import output_dir, typed_scan
 from ledgerlake.streaming.common import (
-    batch_path, last_progress, output_dir, read_feed, run_to_end, write_progress,
+    batch_path, last_progress, read_feed, run_to_end, write_progress,
 )
 
 ACCOUNT_KINDS = ("add_account", "update_account", "delete_account")

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import ledger
 from ledgerlake.operators.ids import high_water_mark
-from ledgerlake.sources.tables import typed_scan
+from ledgerlake.sources.tables import output_dir, typed_scan
 from ledgerlake.streaming.common import (
-    batch_path, last_progress, output_dir, read_batches, read_feed, run_to_end, write_progress,
+    batch_path, last_progress, read_batches, read_feed, run_to_end, write_progress,
 )
 
 DECISION_SCHEMA = "seq long, accepted boolean, error_code int, exchange_rate decimal(10,4), credited decimal(15,2)"

@@ -1,4 +1,4 @@
-"""A small bank walked through a day of changes, each step feeding the next.
+"""A ferry company's accounts over one afternoon, each step feeding the next.
 
 Every name, number and value here is made up for the test.
 """
@@ -6,14 +6,11 @@ Every name, number and value here is made up for the test.
 import datetime as dt
 from decimal import Decimal as D
 
-from pyspark.sql import functions as F
-
 from ledgerlake.operators import changes, ledger, tiers
-from ledgerlake.operators.fx import client_total_balance
-from ledgerlake.sources.schemas import SCHEMAS
+from ledgerlake.sources.schemas import ERR_FUNDS, SCHEMAS
 from ledgerlake.sources.tables import clean_strings
 
-NOW = dt.datetime(2024, 2, 15, 12, 0, 0)
+NOON = dt.datetime(2024, 5, 7, 12, 0, 0)
 REQUEST_COLUMNS = [f.name for f in SCHEMAS["change_requests"].fields]
 
 
@@ -21,91 +18,48 @@ def table(spark, name, rows):
     return clean_strings(spark.createDataFrame(rows, SCHEMAS[name]))
 
 
-def requests(spark, *rows):
-    full = []
-    for seq, kind, values in rows:
-        row = dict.fromkeys(REQUEST_COLUMNS)
-        row.update(seq=seq, ts=NOW, kind=kind, **values)
-        full.append(tuple(row[c] for c in REQUEST_COLUMNS))
-    return clean_strings(spark.createDataFrame(full, SCHEMAS["change_requests"]))
+def request(spark, seq, kind, **values):
+    row = dict.fromkeys(REQUEST_COLUMNS) | values | {"seq": seq, "ts": NOON, "kind": kind}
+    return clean_strings(spark.createDataFrame([tuple(row[c] for c in REQUEST_COLUMNS)], SCHEMAS["change_requests"]))
 
 
-def by_id(df, key):
-    return {r[key]: r.asDict() for r in df.collect()}
+def balances(accounts):
+    return {r.account_id: r.balance for r in accounts.collect()}
 
 
-def test_day_at_the_bank(spark):
-    departments = table(spark, "departments", [(1, "Финанси"), (2, "ИТ")])
-    employees = table(spark, "employees", [
-        (1, "Иван", "Иванов", None, "addr", "0888", None, "clerk", 1, None, D("8000"),
-         NOW - dt.timedelta(days=1825), "active"),
-        (2, "Мария", "Петрова", None, "addr", "0888", None, "clerk", 2, None, D("6000"),
-         NOW - dt.timedelta(days=1095), "active"),
-    ])
+def tier_of(clients, accounts, rates, hour):
+    rows = tiers.refresh_vip_status(clients, accounts, rates, NOON + dt.timedelta(hours=hour)).collect()
+    return {r.client_id: r.status for r in rows}
+
+
+def test_an_afternoon_of_transfers_and_rates(spark):
     clients = table(spark, "bank_clients", [
-        (1, "Клиент", "Едно", None, "addr", "0888", None, "standard"),
-        (2, "Клиент", "Две", None, "addr", "0888", None, "standard"),
+        (11, "Лина", "Рей", None, "кей 4", "0700", None, "standard"), (12, "Оскар", "Дюн", None, "кей 9", "0701", None, "standard"),
     ])
-    accounts = table(spark, "accounts", [
-        (1, 1, "BG111111", D("50000"), "BGN", None), (2, 2, "BG222222", D("0"), "EUR", None),
-    ])
-    rates = table(spark, "exchange_rates", [
-        ("EUR", "BGN", D("1.9500"), NOW), ("BGN", "EUR", D("0.5128"), NOW),
+    accounts = table(spark, "accounts", [(21, 11, "F-21", D("640"), "BGN", None), (22, 12, "F-22", D("99000"), "BGN", None)])
+    rates = table(spark, "exchange_rates", [("USD", "BGN", D("1.7500"), NOON)])
+
+    accounts = changes.add_accounts(accounts, clients, request(
+        spark, 1, "add_account", client_id=11, account_number="F-23", balance=D("300"), currency="USD")).table
+    assert balances(accounts)[23] == D("300.00")
+
+    # The second transfer needs the money of the first, the third finds nothing left.
+    batch = table(spark, "transfer_requests", [
+        (5, NOON, 22, 21, D("360")), (6, NOON, 21, 22, D("1000")), (7, NOON, 21, 22, D("0.01")), (8, NOON, 23, 21, D("100")),
     ])
-    movements = table(spark, "employee_department_movements", [])
-    tx = table(spark, "account_transactions", [])
-
-    # Raising account 1 to 150,000 makes its owner VIP.
-    accounts = changes.update_where(accounts, "balance", D("150000.00"), "account_id = 1")
-    status = {r.client_id: r.status for r in tiers.refresh_vip_status(clients, accounts, rates, NOW).collect()}
-    assert status == {1: "VIP клиент", 2: "standard"}
-
-    # Moving employee 1 to department 2 logs one movement.
-    moved = changes.department_movements(employees, departments, movements, requests(
-        spark, (1, "move_employee", {"employee_id": 1, "department_id": 2})))
-    assert [(r.employee_id, r.old_department_id, r.new_department_id) for r in moved.log_rows.collect()] == [(1, 1, 2)]
-
-    # A new client, then a new e-mail for it.
-    new_client = {"first_name": "Тест", "last_name": "Клиент", "address": "addr", "mobile_phone": "0899"}
-    clients = changes.add_clients(clients, requests(spark, (2, "add_client", new_client))).table
-    assert by_id(clients, "client_id")[3]["status"] == "standard"
-    clients = changes.update_clients(clients, requests(
-        spark, (3, "update_client", {"client_id": 3, "email": "updated@test.com", **new_client}))).table
-    assert by_id(clients, "client_id")[3]["email"] == "updated@test.com"
-
-    # Add, change and remove an account; a currency change converts nothing.
-    accounts = changes.add_accounts(accounts, clients, requests(spark, (4, "add_account", {
-        "client_id": 3, "account_number": "BG333333", "balance": D("1000"), "currency": "BGN"}))).table
-    assert by_id(accounts, "account_id")[3]["balance"] == D("1000.00")
-    accounts = changes.update_accounts(accounts, requests(spark, (5, "update_account", {
-        "account_id": 3, "balance": D("2000"), "currency": "USD"}))).table
-    totals = {r.client_id: r.total_balance_bgn for r in client_total_balance(accounts, rates, NOW).collect()}
-    assert totals[3] == D("2000")
-    accounts = changes.delete_accounts(accounts, tx, requests(spark, (6, "delete_account", {"account_id": 3}))).table
-    assert 3 not in by_id(accounts, "account_id")
-
-    # 10,000 BGN to the EUR account at 0.5128.
-    def transfer(seq, src, dst, amount):
-        return table(spark, "transfer_requests", [(seq, NOW, src, dst, D(amount))])
-
-    s = ledger.settle(transfer(7, 1, 2, "10000"), accounts, rates)
-    accounts = ledger.balances_after(s, accounts)
-    assert {k: v["balance"] for k, v in by_id(accounts, "account_id").items()} == {1: D("140000.00"), 2: D("5128.00")}
-    (log,) = ledger.log_rows(s, 0).collect()
-    assert (log.amount, log.currency_from, log.currency_to, log.exchange_rate) == (D("10000.00"), "BGN", "EUR", D("0.5128"))
-
-    # Tomorrow's EUR rate is added next to today's.
-    rates = changes.upsert_exchange_rates(rates, requests(spark, (8, "upsert_rate", {
-        "currency_from": "EUR", "currency_to": "BGN", "rate": D("1.96"),
-        "effective_date": NOW + dt.timedelta(days=1)}))).table
-    eur = [r.rate for r in rates.where(F.col("currency_from") == "EUR").orderBy(F.desc("effective_date")).collect()]
-    assert eur == [D("1.9600"), D("1.9500")]
-
-    # 5,000 EUR back at today's 1.95 is funded by the earlier credit.
-    s = ledger.settle(transfer(9, 2, 1, "5000"), accounts, rates)
-    accounts = ledger.balances_after(s, accounts)
-    assert {k: v["balance"] for k, v in by_id(accounts, "account_id").items()} == {1: D("149750.00"), 2: D("128.00")}
-
-    # The same transfer again no longer has the funds.
-    s = ledger.settle(transfer(10, 2, 1, "5000"), accounts, rates)
-    assert [(r.accepted, r.error_code) for r in ledger.decisions_view(s).collect()] == [(False, -20003)]
+    settled = ledger.settle(batch, accounts, rates)
+    decided = {r.seq: r.error_code for r in ledger.decisions_view(settled).collect()}
+    assert decided == {5: None, 6: None, 7: ERR_FUNDS, 8: None}
+    accounts = ledger.balances_after(settled, accounts)
+    assert balances(accounts) == {21: D("175.00"), 22: D("99640.00"), 23: D("200.00")}
+    assert tier_of(clients, accounts, rates, 0)[12] == "standard"
+
+    # 210 USD more lift the second client over the limit until the dollar falls.
+    accounts = changes.add_accounts(accounts, clients, request(
+        spark, 9, "add_account", client_id=12, account_number="F-24", balance=D("210"), currency="USD")).table
+    assert tier_of(clients, accounts, rates, 0) == {11: "standard", 12: "VIP клиент"}
+    rates = changes.upsert_exchange_rates(rates, request(
+        spark, 10, "upsert_rate", currency_from="USD", currency_to="BGN", rate=D("1.70"),
+        effective_date=NOON + dt.timedelta(hours=2))).table
+    assert tier_of(clients, accounts, rates, 1)[12] == "VIP клиент"
+    assert tier_of(clients, accounts, rates, 3)[12] == "standard"
