@@ -131,6 +131,7 @@ def plan_probes(prints: DataFrame, max_bits: int) -> list[tuple[list[int], int]]
         .groupBy("part", F.col("print").bitwiseAND(F.col("mask")).alias("key")).count()
         .groupBy("part").agg(F.sum(F.col("count").cast("double") * (F.col("count") - 1) / 2)).collect()
     )
+    verify = len(_flips(list(range(BITS)), max_bits // 2))  # rows that a candidate and a probe cost
     best = None
     for at, cut in enumerate(cuts):
         costs = []
@@ -141,7 +142,8 @@ def plan_probes(prints: DataFrame, max_bits: int) -> list[tuple[list[int], int]]
             total = 0.0
             for t in range(max_bits + 1):
                 total += term
-                cost.append(pairs * total + rows * len(_flips(part, (t + 1) // 2)))
+                candidates = min(rows, 2 * pairs * total)
+                cost.append(verify * candidates + rows * len(_flips(part, (t + 1) // 2)))
                 term *= odds.sum() / (t + 1)
             costs.append(cost)
         value, chosen = thresholds(costs, max_bits + 1)
