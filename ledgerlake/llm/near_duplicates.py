@@ -116,7 +116,11 @@ def thresholds(costs: list[list[float]], budget: int) -> tuple[float, list[int]]
 
 
 def plan_probes(prints: DataFrame, max_bits: int) -> list[tuple[list[int], int]]:
-    """The (bits, threshold) to probe, from counts over all distinct fingerprints."""
+    """The (bits, threshold) to probe, from counts over all distinct fingerprints.
+
+    Empty if probing costs more than it saves, as when nearly every
+    fingerprint meets another one in every part.
+    """
     rows = prints.count()
     together = np.zeros((BITS, BITS))
     for r in prints.mapInArrow(_bit_sums, "i long, j long, n long").groupBy("i", "j").agg(F.sum("n").alias("n")).collect():
@@ -126,29 +130,35 @@ def plan_probes(prints: DataFrame, max_bits: int) -> list[tuple[list[int], int]]
     cuts = [correlated_parts(together, max(rows, 1), k) for k in range(2, max_bits + 2)]
     parts = [part for cut in cuts for part in cut]
     masks = F.array(*[F.lit(_mask(p)) for p in parts])
-    meet = dict(
+    n = F.col("count").cast("double")
+    meet = {r.part: (r.shared, r.pairs) for r in (
         prints.select("print", F.posexplode(masks).alias("part", "mask"))
-        .groupBy("part", F.col("print").bitwiseAND(F.col("mask")).alias("key")).count()
-        .groupBy("part").agg(F.sum(F.col("count").cast("double") * (F.col("count") - 1) / 2)).collect()
-    )
-    verify = len(_flips(list(range(BITS)), max_bits // 2))  # rows that a candidate and a probe cost
-    best = None
+        .groupBy("part", F.col("print").bitwiseAND(F.col("mask")).alias("key")).count().where("count > 1")
+        .groupBy("part").agg(F.sum(n).alias("shared"), F.sum(n * (n - 1)).alias("pairs")).collect()
+    )}
+    verify = len(_flips(list(range(BITS)), max_bits // 2))  # rows that verifying a candidate costs
+    best = (float(verify * rows), [])
     for at, cut in enumerate(cuts):
-        costs = []
+        found, probing = [], []
         for i, part in enumerate(cut):
             # pairs that differ in just t given bits, as odds against agreeing there
-            odds, term, cost = apart[part] / np.maximum(1 - apart[part], 1e-9), 1.0, []
-            pairs = meet.get(sum(map(len, cuts[:at])) + i, 0.0)
-            total = 0.0
+            odds, term, more = apart[part] / np.maximum(1 - apart[part], 1e-9), 1.0, 0.0
+            shared, pairs = meet.get(sum(map(len, cuts[:at])) + i, (0.0, 0.0))
+            found.append([])
+            probing.append([])
             for t in range(max_bits + 1):
-                total += term
-                candidates = min(rows, 2 * pairs * total)
-                cost.append(verify * candidates + rows * len(_flips(part, (t + 1) // 2)))
+                found[i].append(min(rows, shared + pairs * more))
+                # a candidate can come back from each of its keys
+                probing[i].append((rows + found[i][t]) * len(_flips(part, (t + 1) // 2)))
                 term *= odds.sum() / (t + 1)
-            costs.append(cost)
-        value, chosen = thresholds(costs, max_bits + 1)
-        if best is None or value < best[0]:
-            best = (value, [(p, t) for p, t in zip(cut, chosen, strict=True) if t >= 0])
+                more += term
+        # parts may find the same candidates, which are verified once, or each its own
+        for weight in (verify, 0):
+            costs = [[weight * c + p for c, p in zip(*part, strict=True)] for part in zip(found, probing, strict=True)]
+            chosen = [(i, t) for i, t in enumerate(thresholds(costs, max_bits + 1)[1]) if t >= 0]
+            value = verify * max(found[i][t] for i, t in chosen) + sum(probing[i][t] for i, t in chosen)
+            if value < best[0]:
+                best = (value, [(cut[i], t) for i, t in chosen])
     return best[1]
 
 
@@ -164,10 +174,11 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     if max_bits % 2:
         raise ValueError("max_bits must be even: both fingerprints are moved by half of it")
     probes = plan_probes(prints, max_bits) if max_bits else []
-    keys = F.flatten(F.array(*[_keys(i, *probe) for i, probe in enumerate(probes or [(range(BITS), 0)])]))
-    probed = prints.select("print", F.inline(keys))
-    shared = probed.groupBy("part", "key").count().where("count > 1").drop("count")
-    candidates = materialize(probed.join(shared, ["part", "key"], "left_semi").select("print").distinct(), "candidates")
+    candidates = prints
+    if probes:
+        probed = prints.select("print", F.inline(F.flatten(F.array(*[_keys(i, *p) for i, p in enumerate(probes)]))))
+        shared = probed.groupBy("part", "key").count().where("count > 1").drop("count")
+        candidates = materialize(probed.join(shared, ["part", "key"], "left_semi").select("print").distinct(), "candidates")
     flips = F.array(*[F.lit(m) for m in _flips(list(range(BITS)), max_bits // 2)])
     moved = candidates.select("print", F.explode(flips).alias("flip")).select(
         "print", F.col("print").bitwiseXOR(F.col("flip")).alias("value")
