@@ -122,6 +122,7 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, most: float = MOST_COPIES) ->
         with_row(docs.select("doc_id", "source", "text")).select(
             "row", "doc_id", "source",
             F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+            F.xxhash64("source", "text").alias("content"),
         ),
         "sizes",
     )
@@ -136,9 +137,12 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, most: float = MOST_COPIES) ->
         F.floor(ratio).alias("whole"), (ratio - F.floor(ratio)).alias("part"),
     )
     rows = sized.join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of")
-    extra = pivotal_rounding(
-        rows.where("size > 0 and part > 0").select("row", "source", "size", "part")
+    # draws go by the order of ids and contents, so they don't depend on how the table is stored
+    open_ = with_positions(
+        rows.where("size > 0 and part > 0").select("row", "doc_id", "content", "source", "size", "part"), "doc_id", "content", "row"
     )
+    settled = pivotal_rounding(open_.select(F.col("position").alias("row"), "source", "size", "part"))
+    extra = open_.select("row", "position").join(settled.withColumnRenamed("row", "position"), "position").drop("position")
     copies = F.col("whole") + F.coalesce("extra", F.lit(0))
     return rows.join(extra, "row", "left").select(
         "row", "doc_id", "size", "source_size", "target",

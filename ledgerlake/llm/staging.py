@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlake.sources.tables import table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
+FILE_SHIFT = 33  # a key holds the row's file above this many bits, below them its place there
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -17,8 +18,16 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def with_row(docs: DataFrame, name: str = "row") -> DataFrame:
     """Add a key that tells repeated rows and repeated or missing ids apart.
 
-    Operators read ``docs`` more than once, so it has to be a stored table
-    (or one read back by ``materialize``): only then does every read number the
-    rows alike.
+    Operators read ``docs`` more than once, so it has to be a stored Parquet
+    table (or one read back by ``materialize``). The key is made of a row's file
+    and its place there, so every read gives the same, however Spark splits the
+    files among tasks. Keys follow the stored order.
     """
-    return docs.withColumn(name, F.monotonically_increasing_id())
+    path, place = "path of row", "place of row"
+    paths = sorted(r[0] for r in docs.select("_metadata.file_path").distinct().collect())
+    files = docs.sparkSession.createDataFrame(
+        [(p, i << FILE_SHIFT) for i, p in enumerate(paths)], f"`{path}` string, `{name} of file` long"
+    )
+    placed = docs.select("*", F.col("_metadata.file_path").alias(path), F.col("_metadata.row_index").alias(place))
+    key = F.col(f"`{name} of file`") + F.col(f"`{place}`")
+    return placed.join(F.broadcast(files), path).withColumn(name, key).drop(path, place, f"{name} of file")
