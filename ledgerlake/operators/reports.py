@@ -122,7 +122,7 @@ def top_salaries_per_department(employees: DataFrame, departments: DataFrame, k:
     ranked = staffed(employees, departments).withColumn(
         "_rank",
         F.row_number().over(
-            Window.partitionBy("department").orderBy(F.col("salary").desc_nulls_first(), "employee_id")
+            Window.partitionBy("department_id").orderBy(F.col("salary").desc_nulls_first(), "employee_id")
         ),
     )
     return ranked.where(F.col("_rank") <= k).select(

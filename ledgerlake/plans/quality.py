@@ -1,6 +1,6 @@
 """Data-quality jobs: each lists the stored rows breaking one kind of rule.
 
-With ``out_dir`` the findings are also written there as a quarantine table.
+The findings are also written as a quarantine table, to ``out_dir`` if given.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from ledgerlake.sources.schemas import (
     DOMAIN_TABLES, FOREIGN_KEYS, ID_COLUMN, NOT_NULL, REQUEST_NUMBER_LIMITS, SCHEMAS,
     STORED_TABLES, UNIQUE_KEYS,
 )
-from ledgerlake.sources.tables import table_path, write_table
+from ledgerlake.sources.tables import output_dir, table_path, write_table
 
 
 def _tables(spark: SparkSession, tables_dir: str, names: list[str]) -> dict[str, DataFrame]:
@@ -22,9 +22,10 @@ def _tables(spark: SparkSession, tables_dir: str, names: list[str]) -> dict[str,
 
 
 def _quarantine(findings: DataFrame, out_dir: str | None, name: str) -> DataFrame:
-    if out_dir is not None:
-        write_table(findings, table_path(out_dir, name))
-    return findings
+    spark = findings.sparkSession
+    path = table_path(output_dir(spark, out_dir, name), name)
+    write_table(findings, path)
+    return spark.read.schema(findings.schema).parquet(path)
 
 
 def check_not_null(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

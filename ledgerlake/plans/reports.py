@@ -155,7 +155,7 @@ def top_salaries_per_department(spark: SparkSession, tables_dir: str, k: int = 5
 TOP_SALARIES_PER_DEPARTMENT_SQL = f"""WITH {_E}, {_D},
 r AS (
   SELECT d.name AS department, e.employee_id, e.first_name, e.last_name, e.salary,
-    row_number() OVER (PARTITION BY d.name ORDER BY e.salary DESC NULLS FIRST, e.employee_id) AS rn
+    row_number() OVER (PARTITION BY d.department_id ORDER BY e.salary DESC NULLS FIRST, e.employee_id) AS rn
   FROM e JOIN d ON e.department_id = d.department_id
 )
 SELECT department, employee_id, first_name, last_name, salary FROM r WHERE rn <= 5"""

@@ -15,8 +15,7 @@ from ledgerlake.sources.schemas import (
     BANK_TABLES, DOMAIN_TABLES, FOREIGN_KEYS, NOT_NULL, SCHEMAS, STORED_TABLES, UNIQUE_KEYS,
 )
 from ledgerlake.sources.tables import (
-    materialize, output_dir,
-    empty_table, table_path, typed_scan, with_defaults, write_table,
+    append_rows, empty_table, materialize, output_dir, table_path, typed_scan, with_defaults, write_table,
 )
 
 CLIENT_FIELDS = ["first_name", "last_name", "middle_name", "address", "mobile_phone", "email"]
@@ -38,13 +37,12 @@ def new_client_rows(clients: DataFrame, change_requests: DataFrame) -> DataFrame
 def insert_with_defaults(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Existing clients unchanged, then one new row per distinct add_client request.
 
-    With ``out_dir`` only the new rows are appended to the client table there.
+    Only the new rows are written, to a client table that goes on from the stored one.
     """
     clients, cr = load(spark, tables_dir, "bank_clients", "change_requests")
     new = with_defaults(new_client_rows(clients, cr), "bank_clients")
     out_dir = output_dir(spark, out_dir, "insert_with_defaults")
-    write_table(new, table_path(out_dir, "bank_clients"), mode="append")
-    return clients.unionByName(new)
+    return clients.unionByName(append_rows(new, tables_dir, out_dir, "bank_clients"))
 
 
 def insert_returning(spark: SparkSession, tables_dir: str) -> DataFrame:

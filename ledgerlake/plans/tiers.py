@@ -1,4 +1,7 @@
-"""Client tier jobs over the stored tables."""
+"""Client tier jobs over the stored tables.
+
+Jobs that change tiers write the next client snapshot, to ``out_dir`` if given.
+"""
 
 from __future__ import annotations
 
@@ -7,21 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlake.operators import tiers
 from ledgerlake.plans.common import DEFAULT_AS_OF, load
 from ledgerlake.sources.schemas import HOME_CURRENCY, VIP_THRESHOLD
-from ledgerlake.sources.tables import write_snapshot
+from ledgerlake.sources.tables import materialize, output_dir, write_snapshot
+
+
+def _write_clients(clients: DataFrame, result: DataFrame, out_dir: str | None, job: str) -> DataFrame:
+    result = materialize(result, "tiers")
+    write_snapshot(tiers.with_new_status(clients, result), output_dir(clients.sparkSession, out_dir, job), "bank_clients")
+    return result
 
 
 def refresh_vip_status(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
                        threshold=VIP_THRESHOLD, home: str = HOME_CURRENCY,
                        out_dir: str | None = None) -> DataFrame:
-    """Account-change tier rule at as_of: every owner becomes VIP or standard.
-
-    With ``out_dir`` the next client snapshot is written there.
-    """
+    """Account-change tier rule at as_of: every owner becomes VIP or standard."""
     clients, accounts, rates = load(spark, tables_dir, "bank_clients", "accounts", "exchange_rates")
     result = tiers.refresh_vip_status(clients, accounts, rates, as_of, threshold, home)
-    if out_dir is not None:
-        write_snapshot(tiers.with_new_status(clients, result), out_dir, "bank_clients")
-    return result
+    return _write_clients(clients, result, out_dir, "refresh_vip_status")
 
 
 def promote_vip_clients(spark: SparkSession, tables_dir: str, threshold=VIP_THRESHOLD,
@@ -29,9 +33,7 @@ def promote_vip_clients(spark: SparkSession, tables_dir: str, threshold=VIP_THRE
     """Daily tier job: promote at the newest rates, never demote."""
     clients, accounts, rates = load(spark, tables_dir, "bank_clients", "accounts", "exchange_rates")
     result = tiers.promote_vip_clients(clients, accounts, rates, threshold, home)
-    if out_dir is not None:
-        write_snapshot(tiers.with_new_status(clients, result), out_dir, "bank_clients")
-    return result
+    return _write_clients(clients, result, out_dir, "promote_vip_clients")
 
 
 def vip_rule_comparison(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlake.operators import ledger, tiers
 from ledgerlake.plans.common import DEFAULT_AS_OF, distinct_requests, load
 from ledgerlake.sources.schemas import HOME_CURRENCY, VIP_THRESHOLD
-from ledgerlake.sources.tables import materialize, output_dir, table_path, write_table
+from ledgerlake.sources.tables import append_rows, output_dir, table_path, write_table
 
 
 def _settle(spark: SparkSession, tables_dir: str):
@@ -19,6 +19,11 @@ def _settle(spark: SparkSession, tables_dir: str):
     return ledger.settle(distinct_requests(reqs), accounts, rates), accounts, rates
 
 
+def _add_to_log(s: ledger.Settlement, tables_dir: str, out_dir: str) -> DataFrame:
+    (tx,) = load(s.decisions.sparkSession, tables_dir, "account_transactions")
+    return append_rows(ledger.log_rows(s, ledger.transaction_high_water(tx)), tables_dir, out_dir, "account_transactions")
+
+
 def transfer_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct transfer request accepted or refused, as a sequential replay."""
     s, _, _ = _settle(spark, tables_dir)
@@ -34,17 +39,9 @@ def transfer_balances(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def transfer_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Settled-transaction rows for the accepted transfers.
-
-    The next log, which is the stored one with these rows at its end, is
-    written as a whole, so a second run replaces it and adds nothing.
-    """
+    """Settled-transaction rows for the accepted transfers, added to the log."""
     s, _, _ = _settle(spark, tables_dir)
-    (tx,) = load(spark, tables_dir, "account_transactions")
-    rows = materialize(ledger.log_rows(s, ledger.transaction_high_water(tx)), "log")
-    path = table_path(output_dir(spark, out_dir, "transfer_log"), "account_transactions")
-    write_table(tx.unionByName(rows), path)
-    return rows
+    return _add_to_log(s, tables_dir, output_dir(spark, out_dir, "transfer_log"))
 
 
 def settle_transfers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -54,10 +51,8 @@ def settle_transfers(spark: SparkSession, tables_dir: str, out_dir: str | None =
     s, accounts, _ = _settle(spark, tables_dir)
     rejects = ledger.rejects_view(s)
     out_dir = output_dir(spark, out_dir, "settle_transfers")
-    (tx,) = load(spark, tables_dir, "account_transactions")
-    new_log = ledger.log_rows(s, ledger.transaction_high_water(tx))
     write_table(ledger.balances_after(s, accounts), table_path(out_dir, "accounts"))
-    write_table(tx.unionByName(new_log), table_path(out_dir, "account_transactions"))
+    _add_to_log(s, tables_dir, out_dir)
     write_table(rejects, table_path(out_dir, "rejects_settle_transfers"))
     return rejects
 
@@ -72,9 +67,7 @@ def settle_and_refresh_tiers(spark: SparkSession, tables_dir: str, as_of=DEFAULT
     new_accounts = ledger.balances_after(s, accounts)
     result = tiers.refresh_vip_status(clients, new_accounts, rates, as_of, threshold, home)
     out_dir = output_dir(spark, out_dir, "settle_and_refresh_tiers")
-    (tx,) = load(spark, tables_dir, "account_transactions")
     write_table(new_accounts, table_path(out_dir, "accounts"))
-    write_table(tx.unionByName(ledger.log_rows(s, ledger.transaction_high_water(tx))),
-                table_path(out_dir, "account_transactions"))
+    _add_to_log(s, tables_dir, out_dir)
     write_table(tiers.with_new_status(clients, result), table_path(out_dir, "bank_clients"))
     return result

@@ -15,7 +15,7 @@ from ledgerlake.operators import tiers
 from ledgerlake.operators import users as ops
 from ledgerlake.plans.common import DEFAULT_AS_OF, distinct_requests, load, requests_of_kind
 from ledgerlake.sources.schemas import HOME_CURRENCY, VIP_STATUS, VIP_THRESHOLD
-from ledgerlake.sources.tables import materialize, output_dir, scan_or_empty, table_path, write_table
+from ledgerlake.sources.tables import append_rows, carry_over, has_table, output_dir, scan_or_empty, table_path, write_table
 
 
 def create_users(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -54,10 +54,13 @@ def archive_inactive_users(spark: SparkSession, tables_dir: str, as_of=DEFAULT_A
     res = ops.archive_inactive_users(users, as_of)
     out_dir = output_dir(spark, out_dir, "archive_inactive_users")
     write_table(res.users, table_path(out_dir, "bank_users"))
-    moved = scan_or_empty(spark, out_dir, "inactive_users").select("user_id", "archive_date")
-    new = res.archived.join(moved, ["user_id", "archive_date"], "left_anti").select(*res.archived.columns)
-    write_table(new, table_path(out_dir, "inactive_users"), mode="append")
-    return res.archived
+    return append_rows(res.archived, tables_dir, out_dir, "inactive_users")
+
+
+def _issued(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Notices issued so far, those of an earlier attempt included."""
+    return scan_or_empty(spark, out_dir if has_table(spark, out_dir, "password_notifications") else tables_dir,
+                         "password_notifications")
 
 
 def flag_password_expiry(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
@@ -65,12 +68,8 @@ def flag_password_expiry(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_
     """Password-expiry notices for users whose password is over three months old."""
     (users,) = load(spark, tables_dir, "bank_users")
     out_dir = output_dir(spark, out_dir, "flag_password_expiry")
-    notes = scan_or_empty(spark, tables_dir, "password_notifications")
-    if out_dir != tables_dir:
-        notes = notes.unionByName(scan_or_empty(spark, out_dir, "password_notifications"))
-    new = materialize(ops.flag_password_expiry(users, as_of, notes), "notices")
-    write_table(new, table_path(out_dir, "password_notifications"), mode="append")
-    return new
+    new = ops.flag_password_expiry(users, as_of, _issued(spark, tables_dir, out_dir))
+    return append_rows(new, tables_dir, out_dir, "password_notifications")
 
 
 def daily_maintenance(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
@@ -78,34 +77,32 @@ def daily_maintenance(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
                       out_dir: str | None = None) -> DataFrame:
     """The nightly batch for one as_of: archive idle users, flag expired
     passwords among those left, then promote VIP clients. Returns the rows
-    each step affected. With ``out_dir`` the next user, archive, notice and
-    client tables are written there, carrying over the folder's history."""
+    each step affected. The next user and client tables are written, the
+    archive and the notices added to, and the other tables carried over."""
     users, clients, accounts, rates = load(
         spark, tables_dir, "bank_users", "bank_clients", "accounts", "exchange_rates"
     )
+    out_dir = output_dir(spark, out_dir, "daily_maintenance")
     archive = ops.archive_inactive_users(users, as_of)
-    notes = scan_or_empty(spark, tables_dir, "password_notifications")
-    notices = ops.flag_password_expiry(archive.users, as_of, notes)
+    notices = ops.flag_password_expiry(archive.users, as_of, _issued(spark, tables_dir, out_dir))
     promoted = tiers.promote_vip_clients(clients, accounts, rates, threshold, home)
     newly_vip = promoted.join(
         clients.select(F.col("client_id").alias("_cid"), F.col("status").alias("_old")),
         F.col("client_id") == F.col("_cid"),
     ).where((F.col("status") == F.lit(VIP_STATUS)) & ~F.col("_old").eqNullSafe(F.lit(VIP_STATUS)))
-    out_dir = output_dir(spark, out_dir, "daily_maintenance")
     write_table(archive.users, table_path(out_dir, "bank_users"))
-    old_archive = scan_or_empty(spark, tables_dir, "inactive_users")
-    write_table(old_archive.unionByName(archive.archived), table_path(out_dir, "inactive_users"))
-    write_table(notes.unionByName(notices), table_path(out_dir, "password_notifications"))
+    archived = append_rows(archive.archived, tables_dir, out_dir, "inactive_users")
+    notices = append_rows(notices, tables_dir, out_dir, "password_notifications")
     write_table(tiers.with_new_status(clients, promoted), table_path(out_dir, "bank_clients"))
     for t in ("accounts", "exchange_rates"):
-        write_table(load(spark, tables_dir, t)[0], table_path(out_dir, t))
+        carry_over(spark, tables_dir, out_dir, t)
 
     def step(name: str, df: DataFrame) -> DataFrame:
         return df.agg(F.count(F.lit(1)).cast("long").alias("rows_affected")).select(
             F.lit(name).alias("step"), "rows_affected"
         )
 
-    return step("archive_inactive_users", archive.archived).unionByName(
+    return step("archive_inactive_users", archived).unionByName(
         step("flag_password_expiry", notices)
     ).unionByName(step("promote_vip_clients", newly_vip))
 

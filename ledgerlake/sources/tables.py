@@ -5,6 +5,10 @@ imposed at the Parquet reader (so column pruning and filter pushdown still
 reach the scan) and exact empty strings become NULL, as the bank's database
 stored them. Writers put every snapshot under a new path, because Spark
 cannot overwrite a Parquet table it is reading.
+
+Logs are only added to. The next folder of a log holds the new rows and names
+the tables before it in ``<table>.earlier``, so no job copies a whole history to
+add one batch; ``typed_scan`` reads all of them as one table.
 """
 
 from __future__ import annotations
@@ -55,8 +59,7 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 
 def typed_scan(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     """Read one bank table under its declared schema; '' becomes NULL."""
-    schema = SCHEMAS[table]
-    raw = spark.read.schema(schema).parquet(table_path(tables_dir, table))
+    raw = spark.read.schema(SCHEMAS[table]).parquet(*stored_paths(spark, tables_dir, table))
     return clean_strings(raw)
 
 
@@ -80,13 +83,73 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.exists(folder) and files.getFileStatus(folder).isDirectory()
 
 
+def _earlier_path(path: str) -> str:
+    return f"{path.removesuffix('.parquet')}.earlier"
+
+
+def _name_earlier(spark: SparkSession, path: str, earlier: list[str]) -> None:
+    rows = spark.createDataFrame([(p,) for p in earlier], "path string")
+    rows.coalesce(1).write.mode("overwrite").text(_earlier_path(path))
+
+
+def stored_paths(spark: SparkSession, tables_dir: str, table: str) -> list[str]:
+    """Where a table's rows are: in its own folder and in those it goes on from."""
+    own = table_path(tables_dir, table)
+    if not path_exists(spark, _earlier_path(own)):
+        return [own]
+    earlier = [r.value for r in spark.read.text(_earlier_path(own)).collect()]
+    return earlier + ([own] if path_exists(spark, own) or not earlier else [])
+
+
+def has_table(spark: SparkSession, tables_dir: str, table: str) -> bool:
+    return path_exists(spark, stored_paths(spark, tables_dir, table)[0])
+
+
 def scan_or_empty(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     """typed_scan, or an empty table when the folder has none yet."""
-    if path_exists(spark, table_path(tables_dir, table)):
+    if has_table(spark, tables_dir, table):
         return typed_scan(spark, tables_dir, table)
     return empty_table(spark, table)
 
 
+def carry_over(spark: SparkSession, tables_dir: str, out_dir: str, table: str) -> None:
+    """Let ``out_dir`` have the table as it is in ``tables_dir``, without copying its rows.
+
+    Nothing happens if ``out_dir`` has the table already or ``tables_dir`` has none.
+    """
+    if has_table(spark, out_dir, table) or not has_table(spark, tables_dir, table):
+        return
+    paths = []
+    for path in stored_paths(spark, tables_dir, table):
+        folder, files = _file_system(spark, path)
+        paths.append(files.makeQualified(folder).toString())
+    _name_earlier(spark, table_path(out_dir, table), paths)
+
+
+def append_rows(rows: DataFrame, tables_dir: str, out_dir: str, table: str) -> DataFrame:
+    """Add ``rows`` to the table in ``out_dir``, which goes on from the one in ``tables_dir``.
+
+    Rows that an earlier attempt has left in ``out_dir`` are not added again, so
+    a job may be retried after any failure. Rows must differ from each other
+    and have an id in the first column. Returns the rows.
+    """
+    spark = rows.sparkSession
+    rows = materialize(conform(rows, table), table)
+    carry_over(spark, tables_dir, out_dir, table)
+    path = table_path(out_dir, table)
+    missing = rows
+    if path_exists(spark, path):
+        there = spark.read.schema(SCHEMAS[table]).parquet(path)
+        there = there.select(*[F.col(c).alias(f"its {c}") for c in there.columns])
+        first, *others = rows.columns
+        same = F.col(first) == F.col(f"its {first}")
+        for c in others:
+            same &= F.col(c).eqNullSafe(F.col(f"its {c}"))
+        missing = rows.join(there, same, "left_anti")
+    missing.write.mode("append").parquet(path)
+    return rows
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and scratch tables."""
     d = spark.sparkContext.getCheckpointDir()
@@ -129,6 +192,8 @@ def materialize(df: DataFrame, label: str = "step") -> DataFrame:
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
+    if mode == "overwrite" and path_exists(df.sparkSession, _earlier_path(path)):
+        _name_earlier(df.sparkSession, path, [])
 
 
 def write_snapshot(df: DataFrame, out_dir: str, table: str, mode: str = "overwrite") -> str:

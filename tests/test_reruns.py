@@ -7,21 +7,65 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.users import change_passwords
-from ledgerlake.plans import tables, transfers, users
+from ledgerlake.plans import changes, quality, tables, tiers, transfers, users
 from ledgerlake.sources.schemas import SCHEMAS
-from ledgerlake.sources.tables import checkpoint_root, table_path, typed_scan
+from ledgerlake.sources.tables import append_rows, checkpoint_root, stored_paths, table_path, typed_scan, write_table
 from ledgerlake.streaming.logins import stream_last_login
+from tests.conftest import sf_dir
 
 
 @pytest.mark.parametrize("job,table", [
     (users.archive_inactive_users, "inactive_users"), (users.flag_password_expiry, "password_notifications"),
+    (tables.insert_with_defaults, "bank_clients"), (changes.department_movements, "employee_department_movements"),
+    (transfers.transfer_log, "account_transactions"),
 ])
 def test_a_second_run_adds_nothing(spark, sf001, out_dir, job, table):
     out = f"file://{out_dir}"
-    n = job(spark, sf001, out_dir=out).count()
     job(spark, sf001, out_dir=out)
-    rows = typed_scan(spark, out, table)
-    assert n > 0 and rows.count() == rows.select("user_id").distinct().count() == n
+    first = sorted(map(repr, typed_scan(spark, out, table).collect()))
+    job(spark, sf001, out_dir=out)
+    assert sorted(map(repr, typed_scan(spark, out, table).collect())) == first
+    own = spark.read.parquet(table_path(out, table)).count()
+    stored = len(first) - own  # the log before is named, not copied
+    assert own > 0 and stored == (0 if len(stored_paths(spark, out, table)) == 1 else typed_scan(spark, sf001, table).count())
+
+
+@pytest.mark.parametrize("job,table,months", [
+    (users.archive_inactive_users, "inactive_users", 9), (users.flag_password_expiry, "password_notifications", 9),
+])
+def test_history_carries_over_to_the_next_folder(spark, sf001, out_dir, job, table, months):
+    first, second = f"{out_dir}/1", f"{out_dir}/2"
+    old = {tuple(r) for r in job(spark, sf001, out_dir=first).collect()}
+    if table == "password_notifications":
+        write_table(typed_scan(spark, sf001, "bank_users"), table_path(first, "bank_users"))
+    new = {tuple(r) for r in job(spark, first, as_of=datetime(2024, months, 1), out_dir=second).collect()}
+    assert old and new and {tuple(r) for r in typed_scan(spark, second, table).collect()} == old | new
+
+
+def test_an_attempt_that_broke_off_is_completed(spark, out_dir):
+    rows = [(i, i, f"user{i}", datetime(2024, 7, 1)) for i in range(1, 9)]
+    notices = spark.createDataFrame(rows, SCHEMAS["password_notifications"])
+    append_rows(notices.where("notification_id < 4"), f"{out_dir}/none", out_dir, "password_notifications")
+    append_rows(notices, f"{out_dir}/none", out_dir, "password_notifications")
+    assert sorted(map(tuple, typed_scan(spark, out_dir, "password_notifications").collect())) == rows
+    write_table(notices.limit(2), table_path(out_dir, "password_notifications"))
+    assert typed_scan(spark, out_dir, "password_notifications").count() == 2
+
+
+@pytest.mark.parametrize("job,table", [
+    (quality.check_not_null, "quarantine_not_null"), (quality.check_unique, "quarantine_unique"),
+    (quality.check_foreign_keys, "quarantine_foreign_keys"), (quality.check_domains, "quarantine_domains"),
+])
+def test_findings_are_written(spark, out_dir, job, table):
+    odd = sf_dir("odd")
+    found = job(spark, odd, out_dir)
+    assert found.count() > 0 and found.exceptAll(spark.read.parquet(table_path(out_dir, table))).count() == 0
+
+
+@pytest.mark.parametrize("job", [tiers.refresh_vip_status, tiers.promote_vip_clients])
+def test_the_next_client_snapshot_is_written(spark, sf001, out_dir, job):
+    result = {r.client_id: r.status for r in job(spark, sf001, out_dir=out_dir).collect()}
+    assert {r.client_id: r.status for r in typed_scan(spark, out_dir, "bank_clients").collect()} == result
 
 
 def test_the_nightly_batch_continues_its_own_history(spark, sf001, out_dir):

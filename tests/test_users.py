@@ -3,6 +3,7 @@ import os
 import pytest
 
 from ledgerlake.plans import users
+from ledgerlake.sources.tables import typed_scan
 from tests import models
 from tests.conftest import sf_dir
 from tests.sql_check import assert_matches_sql, normalized
@@ -54,6 +55,6 @@ def test_daily_maintenance_rerun_affects_nothing(spark):
     second = {r.step: r.rows_affected for r in users.daily_maintenance(spark, first_out, out_dir=second_out).collect()}
     assert second == {"archive_inactive_users": 0, "flag_password_expiry": 0, "promote_vip_clients": 0}
     n_users = spark.read.parquet(os.path.join(d, "bank_users.parquet")).count()
-    kept = spark.read.parquet(os.path.join(second_out, "bank_users.parquet")).count()
-    archived = spark.read.parquet(os.path.join(second_out, "inactive_users.parquet")).count()
+    kept = typed_scan(spark, second_out, "bank_users").count()
+    archived = typed_scan(spark, second_out, "inactive_users").count()
     assert kept + archived == n_users
