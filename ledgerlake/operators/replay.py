@@ -69,11 +69,12 @@ def _balance_problems() -> list[tuple[Column, str]]:
 
 
 def replay_accounts(accounts: DataFrame, client_timeline: DataFrame, transactions: DataFrame,
-                    requests: DataFrame) -> AccountReplay:
+                    requests: DataFrame, high_water: int | None = None) -> AccountReplay:
     """Apply add/update/delete_account requests (distinct seqs) in seq order.
 
     ``client_timeline`` (``_tid``, ``_born``, ``_died``) says when each client
-    exists; use :func:`static_timeline` when clients do not change.
+    exists; use :func:`static_timeline` when clients do not change. New ids go
+    on from ``high_water``, by default the largest id in ``accounts``.
     """
     adds = requests.where(F.col("kind") == "add_account")
     upd = requests.where(F.col("kind") == "update_account")
@@ -95,7 +96,7 @@ def replay_accounts(accounts: DataFrame, client_timeline: DataFrame, transaction
     well_formed = a.where(F.col("_reason").isNull())
 
     refs = referenced_accounts(transactions).select(F.col("account_id").alias("_ref"))
-    hw = high_water_mark(accounts, "account_id")
+    hw = high_water_mark(accounts, "account_id") if high_water is None else high_water
     stored = accounts.select(
         "account_id", "account_number", "client_id", F.lit(None).cast("long").alias("born")
     )
@@ -174,10 +175,11 @@ def replay_accounts(accounts: DataFrame, client_timeline: DataFrame, transaction
 
 
 class BatchReplay(NamedTuple):
-    """Next snapshots of every changed table and all refusals of one batch."""
+    """Next snapshots of every changed table, new movement log rows and all refusals of one batch."""
 
     tables: dict
     rejects: DataFrame
+    moves: DataFrame
 
 
 def _client_problems() -> list[tuple[Column, str]]:
@@ -297,4 +299,4 @@ def replay_change_batch(tables: dict, requests: DataFrame) -> BatchReplay:
     rejects = acc.rejects
     for r in client_rejects + [usr.rejects, cp_early, pw.rejects, rates.rejects, moves.rejects]:
         rejects = rejects.unionByName(r)
-    return BatchReplay(out, rejects)
+    return BatchReplay(out, rejects, moves.log_rows)

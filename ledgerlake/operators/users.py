@@ -3,9 +3,7 @@
 Passwords are kept only as the 32-byte SHA-256 of their UTF-8 bytes and no
 output or reject ever carries a plain password. Order-dependent rules (two
 unique keys taken first come first served, a password chain per user) are
-solved by iterating keyed window passes to their fixed point: a request's
-fate depends only on earlier requests, so each pass settles at least the
-earliest undecided one per key and the fixed point is the sequential answer.
+replayed in order within the group of requests that can affect each other.
 """
 
 from __future__ import annotations
@@ -21,6 +19,7 @@ from pyspark.sql.window import Window
 from ledgerlake.functions.calendar import cut_to_seconds, shift_months, to_datetime, ts_lit
 from ledgerlake.functions.money import sha256_bytes
 from ledgerlake.operators.changes import first_failure, rejects_of
+from ledgerlake.operators.groups import connected_groups, links_by_key
 from ledgerlake.operators.ids import assign_ids, high_water_mark
 from ledgerlake.sources.schemas import (
     ERR_DUPLICATE_USER, ERR_UNKNOWN_USER, ERR_WRONG_OLD_PASSWORD, ERR_WRONG_PASSWORD, SCHEMAS, WIDTHS,
@@ -41,38 +40,52 @@ def _users_cols(df: DataFrame) -> DataFrame:
     return df.select(*USER_COLUMNS)
 
 
+def _first_on_both(candidates: DataFrame, key1: str, key2: str) -> tuple[DataFrame, DataFrame]:
+    """The candidates that are the earliest on both keys, and those that share no key with them."""
+    earliest = (F.col("seq") == F.min("seq").over(Window.partitionBy(key1))) & (
+        F.col("seq") == F.min("seq").over(Window.partitionBy(key2)))
+    marked = materialize(candidates.withColumn("_wins", earliest))
+    won = marked.where("_wins").drop("_wins")
+    rest = marked.where(~F.col("_wins")).drop("_wins")
+    for key in (key1, key2):
+        rest = rest.join(won.select(key), key, "left_anti")
+    return won, materialize(rest.select(*won.columns))
+
+
+def take_free_keys(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Accept requests sorted by group and seq whose two keys are both still free in their group."""
+    group, taken = None, (set(), set())
+    for requests in frames:
+        accepted = []
+        for g, seq, *keys in requests[["leader", "seq", "_k1", "_k2"]].itertuples(index=False):
+            if g != group:
+                group, taken = g, (set(), set())
+            if not any(k in t for k, t in zip(keys, taken)):
+                for k, t in zip(keys, taken):
+                    t.add(k)
+                accepted.append(seq)
+        yield pd.DataFrame({"seq": pd.Series(accepted, dtype="int64")})
+
+
 def first_on_both_keys(candidates: DataFrame, key1: str, key2: str) -> DataFrame:
     """Accept the requests that come first, by seq, on two unique keys at once.
 
-    Each pass accepts every candidate that is the earliest remaining one on
-    both keys, then drops the later candidates sharing a key with an accepted
-    one. A dropped request blocks nothing, so (c1,u1), (c1,u2), (c2,u2)
-    accepts the first and third. Returns the accepted rows.
+    A dropped request blocks nothing, so (c1,u1), (c1,u2), (c2,u2) accepts the
+    first and third. One pass accepts what is the earliest on both keys and
+    drops what clashes with it; that settles a key asked for by thousands. The
+    few requests left hang together in chains, and each chain is replayed in
+    order, whatever its length.
     """
-    remaining = candidates
-    accepted = None
-    while True:
-        w1 = Window.partitionBy(key1)
-        w2 = Window.partitionBy(key2)
-        marked = remaining.withColumn(
-            "_wins", (F.col("seq") == F.min("seq").over(w1)) & (F.col("seq") == F.min("seq").over(w2))
-        )
-        marked = materialize(marked)
-        won = marked.where("_wins").drop("_wins")
-        if won.limit(1).count() == 0:
-            break
-        accepted = won if accepted is None else accepted.unionByName(won)
-        k1 = won.select(F.col(key1).alias("_k1"))
-        k2 = won.select(F.col(key2).alias("_k2"))
-        rest = marked.where(~F.col("_wins")).drop("_wins")
-        rest = rest.join(k1, rest[key1] == k1["_k1"], "left_anti")
-        rest = rest.join(k2, rest[key2] == k2["_k2"], "left_anti")
-        remaining = materialize(rest)
-        if remaining.limit(1).count() == 0:
-            break
-    if accepted is None:
-        return candidates.limit(0)
-    return accepted
+    accepted, rest = _first_on_both(candidates, key1, key2)
+    if rest.limit(1).count() == 0:
+        return accepted
+    chains = materialize(connected_groups(links_by_key(rest, "seq", key1, key2)), "chains")
+    chains = chains.unionByName(chains.select(F.col("leader").alias("member"), "leader").distinct())
+    keyed = rest.select("seq", F.col(key1).alias("_k1"), F.col(key2).alias("_k2")).join(chains, F.col("seq") == F.col("member"), "left")
+    keyed = keyed.select(F.coalesce("leader", "seq").alias("leader"), "seq", "_k1", "_k2")
+    in_order = keyed.repartition("leader").sortWithinPartitions("leader", "seq")
+    free = materialize(in_order.mapInPandas(take_free_keys, "seq long"), "accepted")
+    return accepted.unionByName(rest.join(free, "seq", "left_semi").select(*accepted.columns))
 
 
 def create_users(users: DataFrame, clients: DataFrame | None, requests: DataFrame,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators.replay import replay_change_batch
 from ledgerlake.plans.common import distinct_requests, load
-from ledgerlake.sources.tables import output_dir, table_path, write_table
+from ledgerlake.sources.tables import append_rows, output_dir, table_path, write_table
 
 BATCH_TABLES = [
     "accounts", "bank_clients", "exchange_rates", "bank_users", "employees", "departments",
@@ -27,8 +27,10 @@ def apply_change_requests(spark: SparkSession, tables_dir: str, out_dir: str | N
     reqs = distinct_requests(cr)
     res = replay_change_batch(tables, reqs)
     out_dir = output_dir(spark, out_dir, "apply_change_requests")
+    del res.tables["employee_department_movements"]  # only the new rows are written
     for name, df in res.tables.items():
         write_table(df, table_path(out_dir, name))
+    append_rows(res.moves, tables_dir, out_dir, "employee_department_movements")
     write_table(res.rejects, table_path(out_dir, "rejects"))
     refused = res.rejects.select("seq").distinct().withColumn("_refused", F.lit(1))
     return reqs.join(refused, "seq", "left").groupBy("kind").agg(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import tiers
+from ledgerlake.operators import break_ins, ledger, tiers
 from ledgerlake.operators import users as ops
 from ledgerlake.plans.common import DEFAULT_AS_OF, distinct_requests, load, requests_of_kind
 from ledgerlake.sources.schemas import HOME_CURRENCY, VIP_STATUS, VIP_THRESHOLD
@@ -37,6 +37,21 @@ def verify_logins(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return res.result
 
 
+def failed_login_runs(spark: SparkSession, tables_dir: str, min_failures: int = 5) -> DataFrame:
+    """Usernames under attack: unbroken runs of at least ``min_failures`` failed logins."""
+    users, attempts = load(spark, tables_dir, "bank_users", "login_attempts")
+    return break_ins.failed_login_runs(users, distinct_requests(attempts), min_failures)
+
+
+def trace_stolen_funds(spark: SparkSession, tables_dir: str, min_failures: int = 5) -> DataFrame:
+    """Accounts that money may have reached from users taken over by password guessing."""
+    users, attempts, accounts, requests, rates = load(
+        spark, tables_dir, "bank_users", "login_attempts", "accounts", "transfer_requests", "exchange_rates"
+    )
+    exposed = break_ins.takeovers(users, distinct_requests(attempts), min_failures)
+    return break_ins.trace_stolen_funds(exposed, accounts, ledger.settle(distinct_requests(requests), accounts, rates))
+
+
 def change_passwords(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The user table after a batch of password changes applied in order."""
     users, cr = load(spark, tables_dir, "bank_users", "change_requests")
@@ -115,6 +130,15 @@ SELECT a.seq, u.user_id, (u.user_id IS NOT NULL AND {_MATCH}) AS success,
   CASE WHEN u.user_id IS NULL THEN -20021 WHEN NOT {_MATCH} THEN -20020 END AS error_code
 FROM a LEFT JOIN bank_users u ON NULLIF(a.username, '') = u.username"""
 
+FAILED_LOGIN_RUNS_SQL = f"""WITH {_ATTEMPTS},
+j AS (
+  SELECT a.seq, a.ts, a.username, u.user_id, (u.user_id IS NOT NULL AND {_MATCH}) AS ok
+  FROM a LEFT JOIN bank_users u ON a.username = u.username WHERE a.username <> ''),
+n AS (SELECT *, count(*) FILTER (WHERE ok) OVER (PARTITION BY username ORDER BY seq) AS wins FROM j)
+SELECT username, any_value(user_id) AS user_id, min(seq) AS first_seq, max(seq) AS last_seq, count(*) AS failures,
+  min(ts) AS started_at, max(ts) AS ended_at
+FROM n WHERE NOT ok GROUP BY username, wins HAVING count(*) >= 5"""
+
 _CUTOFF = "TIMESTAMP '2024-04-01 00:00:00'"
 _JULY = "TIMESTAMP '2024-07-01 00:00:00'"
 

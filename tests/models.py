@@ -81,15 +81,15 @@ def rate_at(quotes, cf, ct, ts):
     return None if best is None else best["rate"]
 
 
-def replay_transfers(tables_dir):
+def replay_transfers(tables_dir, accounts=None, rates=None):
     """Sequential replay of the transfer requests: {seq: (accepted, code, rate, credited_cents)}
     and the final balances in cents."""
     from decimal import ROUND_HALF_UP, Decimal
 
-    accounts = {a["account_id"]: a for a in rows(tables_dir, "accounts")}
+    accounts = accounts or {a["account_id"]: a for a in rows(tables_dir, "accounts")}
     bal = {k: _cents(a["balance"]) for k, a in accounts.items()}
     quotes = {}
-    for q in rows(tables_dir, "exchange_rates"):
+    for q in rates or rows(tables_dir, "exchange_rates"):
         quotes.setdefault((q["currency_from"], q["currency_to"]), []).append(q)
     out = {}
     for r in distinct_by_seq(rows(tables_dir, "transfer_requests")):
@@ -122,8 +122,8 @@ def replay_transfers(tables_dir):
     return out, bal
 
 
-def replay_account_changes(tables_dir):
-    """Apply add/update/delete_account requests one by one in seq order."""
+def replay_account_changes(tables_dir, before=lambda request, accounts: None):
+    """Apply add/update/delete_account requests one by one in seq order, calling ``before`` ahead of each."""
     accounts = {a["account_id"]: dict(a) for a in rows(tables_dir, "accounts")}
     clients = {c["client_id"] for c in rows(tables_dir, "bank_clients")}
     refs = set()
@@ -143,6 +143,8 @@ def replay_account_changes(tables_dir):
 
     for r in distinct_by_seq(rows(tables_dir, "change_requests")):
         k = r["kind"]
+        if k in ("add_account", "update_account", "delete_account"):
+            before(r, accounts)
         if k == "add_account":
             num = r["account_number"]
             held = {a["account_number"] for a in accounts.values()}

@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from ledgerlake.operators.users import first_on_both_keys
 from ledgerlake.plans import users
 from ledgerlake.sources.tables import typed_scan
 from tests import models
@@ -58,3 +59,16 @@ def test_daily_maintenance_rerun_affects_nothing(spark):
     kept = typed_scan(spark, second_out, "bank_users").count()
     archived = typed_scan(spark, second_out, "inactive_users").count()
     assert kept + archived == n_users
+
+
+def test_a_long_chain_of_user_requests(spark):
+    # made up for the test: each request shares its client with the one before and its username with the next
+    n = 400
+    asked = [(i, i // 2, f"user{(i + 1) // 2}") for i in range(n)] + [(n + i, 0, f"extra{i}") for i in range(300)]
+    got = first_on_both_keys(spark.createDataFrame(asked, "seq long, client_id long, username string"), "client_id", "username")
+    taken, want = set(), []
+    for seq, client, name in asked:
+        if client not in taken and name not in taken:
+            taken |= {client, name}
+            want.append((seq, client, name))
+    assert sorted(map(tuple, got.collect())) == want
