@@ -56,6 +56,7 @@ class AccountReplay(NamedTuple):
     table: DataFrame
     rejects: DataFrame
     timeline: DataFrame  # account_id, client_id, born, died
+    accepted: DataFrame  # seq and _ok of every well-formed add_account
 
 
 def _balance_problems() -> list[tuple[Column, str]]:
@@ -69,12 +70,15 @@ def _balance_problems() -> list[tuple[Column, str]]:
 
 
 def replay_accounts(accounts: DataFrame, client_timeline: DataFrame, transactions: DataFrame,
-                    requests: DataFrame, high_water: int | None = None) -> AccountReplay:
+                    requests: DataFrame, high_water: int | None = None,
+                    accepted: DataFrame | None = None) -> AccountReplay:
     """Apply add/update/delete_account requests (distinct seqs) in seq order.
 
     ``client_timeline`` (``_tid``, ``_born``, ``_died``) says when each client
     exists; use :func:`static_timeline` when clients do not change. New ids go
-    on from ``high_water``, by default the largest id in ``accounts``.
+    on from ``high_water``, by default the largest id in ``accounts``. The search
+    for the adds that pass starts from ``accepted``, the answer to a similar
+    batch, or else from all.
     """
     adds = requests.where(F.col("kind") == "add_account")
     upd = requests.where(F.col("kind") == "update_account")
@@ -101,7 +105,10 @@ def replay_accounts(accounts: DataFrame, client_timeline: DataFrame, transaction
         "account_id", "account_number", "client_id", F.lit(None).cast("long").alias("born")
     )
 
-    accepted = well_formed.select("seq").withColumn("_ok", F.lit(True))
+    if accepted is None:
+        accepted = well_formed.select("seq").withColumn("_ok", F.lit(True))
+    else:
+        accepted = materialize(well_formed.select("seq").join(accepted, "seq", "left").select("seq", F.coalesce("_ok", F.lit(True)).alias("_ok")))
     while True:
         acc_adds = well_formed.join(accepted.where("_ok").select("seq"), "seq", "left_semi")
         new = assign_ids(acc_adds, "seq", hw, "account_id")
@@ -131,8 +138,6 @@ def replay_accounts(accounts: DataFrame, client_timeline: DataFrame, transaction
         if changed.limit(1).count() == 0:
             break
 
-    acc_adds = well_formed.join(accepted.where("_ok").select("seq"), "seq", "left_semi")
-    new = assign_ids(acc_adds, "seq", hw, "account_id")
     new_rows = new.select(*ACCOUNT_COLUMNS, F.col("seq").alias("born"))
     base = accounts.select(*ACCOUNT_COLUMNS, F.lit(None).cast("long").alias("born")).unionByName(new_rows)
     died = timeline.select("account_id", "died")
@@ -171,7 +176,7 @@ def replay_accounts(accounts: DataFrame, client_timeline: DataFrame, transaction
         F.lit("account is referenced by settled transactions").alias("reason"),
     )
     tl = base.select("account_id", "client_id", "born", "died")
-    return AccountReplay(table, add_rej.unionByName(upd_rej).unionByName(del_rej), tl)
+    return AccountReplay(table, add_rej.unionByName(upd_rej).unionByName(del_rej), tl, accepted)
 
 
 class BatchReplay(NamedTuple):
@@ -195,14 +200,16 @@ def replay_change_batch(tables: dict, requests: DataFrame) -> BatchReplay:
     an account or a user needs its client alive, and a client cannot be
     deleted while one of its accounts or users is alive. New clients' ids are
     fixed by the add_client requests alone; client deaths are iterated with
-    the account replay and the user creations until they stop moving, which
-    is the sequential answer. Rates and staff moves are independent.
+    the account replay and the user creations until no request for an account
+    or a user is affected any more, which is the sequential answer. Rates and
+    staff moves are independent.
     """
     from ledgerlake.operators import changes as ch
     from ledgerlake.operators import users as us
     from ledgerlake.sources.tables import with_defaults
 
-    reqs = requests.dropDuplicates(["seq"])
+    secret = requests.dropDuplicates(["seq"])  # has plain passwords, so it is never stored
+    reqs = materialize(secret.drop("password", "new_password"), "requests")
     kind = F.col("kind")
     clients, users = tables["bank_clients"], tables["bank_users"]
 
@@ -216,17 +223,17 @@ def replay_change_batch(tables: dict, requests: DataFrame) -> BatchReplay:
     dels = reqs.where((kind == "delete_client") & F.col("client_id").isNotNull()).select(
         F.col("seq").alias("_dseq"), F.col("client_id").alias("_dcid"))
     acc_reqs = reqs.where(kind.isin("add_account", "update_account", "delete_account"))
-    user_reqs = reqs.where(kind == "create_user")
+    user_reqs = secret.where(kind == "create_user")
+    needs_client = reqs.where(kind.isin("add_account", "create_user")).select("seq", "client_id")
 
-    deaths = None
+    deaths = dels.select(F.col("_dcid").alias("client_id"), F.col("_dseq").alias("died")).limit(0)
+    accepted = None
     while True:
         tl = births.select(F.col("client_id").alias("_tid"), F.col("born").alias("_born"))
-        if deaths is None:
-            tl = tl.withColumn("_died", F.lit(None).cast("long"))
-        else:
-            tl = tl.join(deaths.select(F.col("client_id").alias("_tid"), F.col("died").alias("_died")), "_tid", "left")
+        tl = tl.join(deaths.select(F.col("client_id").alias("_tid"), F.col("died").alias("_died")), "_tid", "left")
         tl = materialize(tl)
-        acc = replay_accounts(tables["accounts"], tl, tables["account_transactions"], acc_reqs)
+        acc = replay_accounts(tables["accounts"], tl, tables["account_transactions"], acc_reqs, accepted=accepted)
+        accepted = acc.accepted
         usr = us.create_users(users, None, user_reqs, client_timeline=tl)
         acct_life = materialize(acc.timeline.select(
             F.col("client_id").alias("_ac"), F.col("born").alias("_ab"), F.col("died").alias("_ad")))
@@ -242,12 +249,12 @@ def replay_change_batch(tables: dict, requests: DataFrame) -> BatchReplay:
                             & (user_life["_ub"].isNull() | (user_life["_ub"] < cand["_dseq"])), "left_semi")
         free = cand.join(by_acct.select("_dseq"), "_dseq", "left_anti").join(by_user.select("_dseq"), "_dseq", "left_anti")
         nxt = materialize(free.groupBy(F.col("_dcid").alias("client_id")).agg(F.min("_dseq").alias("died")))
-        if deaths is not None:
-            diff = nxt.join(deaths.withColumnRenamed("died", "_was"), "client_id", "full_outer").where(
-                ~F.col("died").eqNullSafe(F.col("_was")))
-            if diff.limit(1).count() == 0:
-                break
+        moved = nxt.join(deaths.withColumnRenamed("died", "_was"), "client_id", "full_outer").where(
+            ~F.col("died").eqNullSafe(F.col("_was"))).select("client_id", F.least("died", "_was").alias("_from"))
+        affected = needs_client.join(moved, "client_id").where("seq > _from").limit(1).count()
         deaths = nxt
+        if not affected:
+            break
 
     # Clients: updates of live clients, last one wins; deleted ones removed.
     life = births.join(deaths, "client_id", "left")
@@ -278,7 +285,7 @@ def replay_change_batch(tables: dict, requests: DataFrame) -> BatchReplay:
     all_users = usr.users
     born = users.select("user_id", F.lit(None).cast("long").alias("_ub")).unionByName(
         usr.result.select("user_id", F.col("born").alias("_ub")))
-    cp = reqs.where(kind == "change_password")
+    cp = secret.where(kind == "change_password")
     cp_known = cp.join(born, (cp["user_id"] == born["user_id"]) & (born["_ub"].isNull() | (born["_ub"] < cp["seq"])),
                        "left_semi")
     cp_early = cp.where(F.col("user_id").isNotNull()).join(cp_known.select("seq"), "seq", "left_anti").select(

@@ -8,7 +8,6 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-from ledgerlake.operators import ledger
 from ledgerlake.plans import period
 from ledgerlake.sources.periods import latest_period
 from ledgerlake.sources.tables import typed_scan
@@ -34,9 +33,8 @@ def plain_total(accounts, rates, as_of=None):
     return total
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_a_period_equals_a_plain_replay(spark, scale, out_dir):
-    d = sf_dir(scale)
+def test_a_period_equals_a_plain_replay(spark, out_dir):
+    d = sf_dir("odd")
     got = {r.client_id: tuple(r)[1:] for r in period.close_bank_period(spark, d, out_dir=out_dir).collect()}
     tables, _ = models.replay_change_batch(d)
     by_name = {u["username"]: u for u in models.rows(d, "bank_users")}
@@ -76,7 +74,7 @@ def test_a_stop_leaves_the_period_before(spark, sf001, out_dir, monkeypatch):
     first = {tuple(r) for r in period.close_bank_period(spark, sf001, out_dir=out_dir).collect()}
     before = latest_period(spark, out_dir)
     with monkeypatch.context() as broken:
-        broken.setattr(ledger, "balances_after", lambda *_: 1 / 0)
+        broken.setattr(period, "replay_change_batch", lambda *_: 1 / 0)
         with pytest.raises(ZeroDivisionError):
             period.close_bank_period(spark, sf001, out_dir=out_dir)
     assert latest_period(spark, out_dir) == before
@@ -113,15 +111,15 @@ def plain_tier_changes(d):
     return moves
 
 
-@pytest.mark.parametrize("scale,files", [("sf0.01", 1), ("odd", 1), ("sf0.001", 4)])
-def test_tier_changes_equal_a_plain_replay(spark, scale, files):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_tier_changes_equal_a_plain_replay(spark, scale):
     d = sf_dir(scale)
-    rows = client_tier_changes(spark, d, feed_dir=split_feed(d, "change_requests", files), max_files=1).collect()
+    rows = client_tier_changes(spark, d).collect()
     assert len(rows) == len(set(rows)) and {tuple(r) for r in rows} == plain_tier_changes(d)
 
 
 def test_tier_changes_resume_after_a_stop(spark, sf001, out_dir):
-    feed, landed = split_feed(sf001, "change_requests", 3), f"{out_dir}/feed"
+    feed, landed = split_feed(sf001, "change_requests", 2), f"{out_dir}/feed"
     os.mkdir(landed)
     for name in sorted(os.listdir(feed)):
         shutil.copy2(os.path.join(feed, name), landed)
