@@ -4,8 +4,10 @@ Fingerprints within k bits of each other can't differ by more than t_i bits in
 every part i of the 64 bits once the t_i + 1 add up to k + 1. So the bits are
 grouped into parts by correlation, and dynamic programming gives each part the
 threshold that keeps the estimated number of candidates lowest (-1: the part
-isn't probed). Only fingerprints that meet another one in a probed part are
-verified. Two fingerprints are within k bits exactly when flipping up to k/2
+isn't probed). The same principle holds for the bits outside a part: cut into
+k + 1 pieces, at least one piece is equal. Only fingerprints that meet another
+one in a probed part and in such a piece are verified; few meet there by chance,
+however many there are. Two fingerprints are within k bits exactly when flipping up to k/2
 bits of each can give the same value, so verifying is a grouping by such
 values, which links each fingerprint to the smallest one near it and never
 lists the pairs of a group.
@@ -115,12 +117,14 @@ def thresholds(costs: list[list[float]], budget: int) -> tuple[float, list[int]]
     return best[budget]
 
 
-def plan_probes(prints: DataFrame, max_bits: int) -> list[tuple[list[int], int]]:
-    """The (bits, threshold) to probe, from counts over all distinct fingerprints.
+def _pieces_beside(part: list[int], max_bits: int) -> list[list[int]]:
+    """The bits outside ``part`` in ``max_bits`` + 1 pieces."""
+    others = [b for b in range(BITS) if b not in part]
+    return [others[i::max_bits + 1] for i in range(max_bits + 1)]
 
-    Empty if probing costs more than it saves, as when nearly every
-    fingerprint meets another one in every part.
-    """
+
+def plan_probes(prints: DataFrame, max_bits: int) -> list[tuple[list[int], int]]:
+    """The (bits, threshold) to probe, from counts over all distinct fingerprints."""
     rows = prints.count()
     together = np.zeros((BITS, BITS))
     for r in prints.mapInArrow(_bit_sums, "i long, j long, n long").groupBy("i", "j").agg(F.sum("n").alias("n")).collect():
@@ -131,25 +135,26 @@ def plan_probes(prints: DataFrame, max_bits: int) -> list[tuple[list[int], int]]
     parts = [part for cut in cuts for part in cut]
     masks = F.array(*[F.lit(_mask(p)) for p in parts])
     n = F.col("count").cast("double")
-    meet = {r.part: (r.shared, r.pairs) for r in (
+    meet = {r.part: r.pairs for r in (
         prints.select("print", F.posexplode(masks).alias("part", "mask"))
         .groupBy("part", F.col("print").bitwiseAND(F.col("mask")).alias("key")).count().where("count > 1")
-        .groupBy("part").agg(F.sum(n).alias("shared"), F.sum(n * (n - 1)).alias("pairs")).collect()
+        .groupBy("part").agg(F.sum(n * (n - 1)).alias("pairs")).collect()
     )}
     verify = len(_flips(list(range(BITS)), max_bits // 2))  # rows that verifying a candidate costs
-    best = (float(verify * rows), [])
+    best = (np.inf, [])
     for at, cut in enumerate(cuts):
         found, probing = [], []
         for i, part in enumerate(cut):
             # pairs that differ in just t given bits, as odds against agreeing there
             odds, term, more = apart[part] / np.maximum(1 - apart[part], 1e-9), 1.0, 0.0
-            shared, pairs = meet.get(sum(map(len, cuts[:at])) + i, (0.0, 0.0))
+            pieces = _pieces_beside(part, max_bits)
+            pairs = meet.get(sum(map(len, cuts[:at])) + i, 0.0) * sum(np.prod(1 - apart[piece]) for piece in pieces)
             found.append([])
             probing.append([])
             for t in range(max_bits + 1):
-                found[i].append(min(rows, shared + pairs * more))
+                found[i].append(min(rows, pairs * (1 + more)))
                 # a candidate can come back from each of its keys
-                probing[i].append((rows + found[i][t]) * len(_flips(part, (t + 1) // 2)))
+                probing[i].append((rows + found[i][t]) * len(_flips(part, (t + 1) // 2)) * len(pieces))
                 term *= odds.sum() / (t + 1)
                 more += term
         # parts may find the same candidates, which are verified once, or each its own
@@ -162,11 +167,14 @@ def plan_probes(prints: DataFrame, max_bits: int) -> list[tuple[list[int], int]]
     return best[1]
 
 
-def _keys(number: int, part: list[int], threshold: int) -> Column:
-    """Where fingerprints within ``threshold`` bits on ``part`` meet."""
+def _keys(number: int, part: list[int], threshold: int, max_bits: int) -> Column:
+    """Where fingerprints within ``threshold`` bits on ``part`` and ``max_bits`` on all meet."""
     own = F.col("print").bitwiseAND(F.lit(_mask(part)))
     flips = F.array(*[F.lit(m) for m in _flips(part, (threshold + 1) // 2)])
-    return F.transform(flips, lambda m: F.struct(F.lit(number).alias("part"), own.bitwiseXOR(m).alias("key")))
+    pieces = F.array(*[F.lit(_mask(piece)) for piece in _pieces_beside(part, max_bits)])
+    return F.flatten(F.transform(pieces, lambda piece: F.transform(flips, lambda m: F.struct(
+        F.lit(number).alias("part"), piece.alias("piece"), own.bitwiseXOR(m).bitwiseOR(F.col("print").bitwiseAND(piece)).alias("key")
+    ))))
 
 
 def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
@@ -176,9 +184,10 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     probes = plan_probes(prints, max_bits) if max_bits else []
     candidates = prints
     if probes:
-        probed = prints.select("print", F.inline(F.flatten(F.array(*[_keys(i, *p) for i, p in enumerate(probes)]))))
-        shared = probed.groupBy("part", "key").count().where("count > 1").drop("count")
-        candidates = materialize(probed.join(shared, ["part", "key"], "left_semi").select("print").distinct(), "candidates")
+        probed = prints.select("print", F.inline(F.flatten(F.array(*[_keys(i, *p, max_bits) for i, p in enumerate(probes)]))))
+        keys = ["part", "piece", "key"]
+        shared = probed.groupBy(*keys).count().where("count > 1").drop("count")
+        candidates = materialize(probed.join(shared, keys, "left_semi").select("print").distinct(), "candidates")
     flips = F.array(*[F.lit(m) for m in _flips(list(range(BITS)), max_bits // 2)])
     moved = candidates.select("print", F.explode(flips).alias("flip")).select(
         "print", F.col("print").bitwiseXOR(F.col("flip")).alias("value")
