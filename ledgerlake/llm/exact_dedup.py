@@ -1,7 +1,7 @@
 """Exact document dedup by deterministic block naming.
 
-A text is cut into blocks of fixed size. The distinct blocks are sorted and
-each takes its place in that order as an integer name; then adjacent names are
+A text is cut into blocks of fixed size. The distinct blocks are sorted, by hash
+and then by content, and each takes its place in that order as an integer name; then adjacent names are
 paired and the distinct pairs named in the same way, until one name is left
 for each text. Two texts share that name exactly when they are equal, so no
 hash collision can merge different texts.
@@ -16,13 +16,19 @@ from ledgerlake.llm.staging import documents, with_row
 from ledgerlake.sources.tables import materialize
 
 BLOCK_BYTES = 16_384
+SALTS = 32  # tasks that share the copies of one text
 
 
 def sorted_names(values: DataFrame, *cols: str) -> DataFrame:
-    """One row per distinct value of ``cols`` with its integer ``name``, in sort order."""
+    """One row per distinct value of ``cols`` with its integer ``name``, in sort order.
+
+    Spark samples the sort keys on the driver to cut them into ranges; hashes
+    stay small there, whatever the length of the values.
+    """
     return (
         values.select(*cols).distinct()
-        .repartitionByRange(*cols).sortWithinPartitions(*cols)
+        .withColumn("hash", F.xxhash64(*cols))
+        .repartitionByRange("hash").sortWithinPartitions("hash", *cols).drop("hash")
         .withColumn("name", F.monotonically_increasing_id())
     )
 
@@ -80,8 +86,11 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
     groups = rows.where("name is not null").groupBy("name").agg(
         F.max(F.struct("doc_id", "row")).alias("keep"), F.count("*").alias("size")
     )
+    salted = groups.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    copies = rows.where("name is not null").withColumn("salt", F.pmod("row", F.lit(SALTS)).cast("int")).join(salted, ["name", "salt"])
+    others = rows.where("name is null").withColumns({"keep": F.lit(None).cast(groups.schema["keep"].dataType), "size": F.lit(1).cast("long")})
     alone = F.col("keep").isNull()
-    return rows.join(groups, "name", "left").select(
+    return copies.drop("salt").unionByName(others).select(
         "row", "doc_id",
         F.when(alone, F.col("doc_id")).otherwise(F.col("keep.doc_id")).alias("keep_id"),
         F.coalesce("size", F.lit(1)).cast("long").alias("group_size"),
