@@ -25,7 +25,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -35,7 +35,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 SAMPLES = 2
 PART_BYTES = 1 << 20
 BATCH_BYTES = 1 << 18
-LATTICE_NODES = 1 << 22
+LATTICE_NODES = 1 << 21
 WORDS = re.compile(rb" [^ ]{0,999}|[^ ]{1,1000}")  # longer words are cut
 GOLDEN, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 ENCODED = "doc_id long, part int, sample int, ids array<int>, log_prob double, inclusion double"
@@ -113,8 +113,9 @@ class Lattices(dict):
         self.clear()
         self.used, self.new = 0, []
         self.stop, self.first, self.count = np.zeros((3, LATTICE_NODES), np.int32)
-        self.piece, self.length = np.zeros((2, 0), np.int32)
-        self.chance, self.upto = np.zeros((2, 0), np.float32)
+        self.edges = 0  # filled in the arrays below, which have room for more
+        self.piece, self.length = np.empty((2, LATTICE_NODES), np.int32)
+        self.chance, self.upto = np.empty((2, LATTICE_NODES), np.float32)
 
     def __missing__(self, word: bytes) -> int:
         self[word] = at = self.used
@@ -193,10 +194,17 @@ class Lattices(dict):
         upto = sums - (sums[firsts] - chance[firsts])[owner]
         upto[firsts + counts - 1] = 2  # whatever the rounding, the last edge ends a search
         new = slice(start, self.used)
-        self.stop[new], self.first[new], self.count[new] = stop + start, first + len(self.piece), count
+        self.stop[new], self.first[new], self.count[new] = stop + start, first + self.edges, count
+        end = self.edges + len(piece)
         for name, values in (("piece", piece), ("length", length), ("chance", chance), ("upto", upto)):
-            old = getattr(self, name)
-            setattr(self, name, np.concatenate((old, values.astype(old.dtype))))
+            held = getattr(self, name)
+            if end > len(held):
+                wider = np.empty(max(end, 2 * len(held)), held.dtype)
+                wider[:self.edges] = held[:self.edges]
+                setattr(self, name, wider)
+                held = wider
+            held[self.edges:end] = values
+        self.edges = end
 
     def draw(self, at: np.ndarray, stop: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, ...]:
         """Random paths from ``at`` to ``stop``: nodes and edges in order, and each path's length."""
@@ -357,16 +365,17 @@ def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, k: int) -
         yield flush(rows)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, samples: int = SAMPLES) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, samples: int = SAMPLES, seed: Column | None = None) -> DataFrame:
     """Draw up to ``samples`` distinct segmentations of every text of ``docs`` (doc_id, text).
 
     Returns (doc_id, part, sample, ids, log_prob, inclusion), a row per
-    segmentation. The draw depends only on doc_id and text. A null or empty
+    segmentation. The draw depends only on ``seed``, a column of long, by
+    default a hash of doc_id and text. A null or empty
     text has one segmentation, the empty one. Texts over 1 MB are encoded in
     parts, which keeps memory bounded.
     """
     body = F.coalesce("text", F.lit("")).cast("binary")
-    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("seed"), body.alias("body"))
+    rows = docs.select(F.col("doc_id").cast("long"), (F.xxhash64("doc_id", "text") if seed is None else seed).alias("seed"), body.alias("body"))
     return rows.mapInArrow(partial(_encode, vocabulary=vocabulary, k=samples), ENCODED)
 
 
