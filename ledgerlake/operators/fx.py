@@ -9,6 +9,8 @@ derived: only the exact (from, to) pair counts.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -22,6 +24,9 @@ MAX_BROADCAST_ROWS = 2_000_000
 
 RATE_TYPE = "decimal(10,4)"
 
+# The euro's fixed price in lev.
+LEV_PER_EURO = Decimal("1.95583")
+
 
 def one() -> Column:
     """The rate 1.0000."""
@@ -154,3 +159,34 @@ def client_total_balance(accounts: DataFrame, rates: DataFrame, as_of, home: str
 
 def client_total_at_latest(accounts: DataFrame, rates: DataFrame, home: str = HOME_CURRENCY) -> DataFrame:
     return sum_by_client(convert_balances(accounts, latest_rate(rates, home), home))
+
+
+def into_euro(accounts: DataFrame, old: str = HOME_CURRENCY, new: str = "EUR", fixed: Decimal = LEV_PER_EURO) -> DataFrame:
+    """Accounts in exactly ``old`` become accounts in ``new``, at the fixed rate and rounded to cents."""
+    is_old = F.coalesce(F.col("currency") == old, F.lit(False))
+    worth = F.round(F.col("balance") / F.lit(fixed), 2).cast("decimal(15,2)")
+    return accounts.withColumns({
+        "balance": F.when(is_old, worth).otherwise(F.col("balance")), "currency": F.when(is_old, F.lit(new)).otherwise(F.col("currency")),
+    })
+
+
+def quotes_into_euro(rates: DataFrame, changeover, old: str = HOME_CURRENCY, new: str = "EUR", fixed: Decimal = LEV_PER_EURO) -> DataFrame:
+    """The rate table without ``old`` from ``changeover`` on.
+
+    A currency that had quotes with ``old`` but none with ``new`` by then gets
+    one in the same direction, from the last quote and the fixed rate.
+    """
+    at = ts_lit(changeover)
+    of_old = (F.col("currency_from") == old) | (F.col("currency_to") == old)
+    stay = rates.where(~of_old | (F.col("effective_date") < at))
+    other = F.when(F.col("currency_from").isin(old, new), F.col("currency_to")).otherwise(F.col("currency_from"))
+    sided = rates.where(~other.isin(old, new)).withColumns({"_other": other, "_sells": F.col("currency_from") == other})
+    last = sided.where(of_old & (F.col("effective_date") < at)).groupBy("_other", "_sells").agg(F.max_by("rate", "effective_date").alias("_last"))
+    of_new = (F.col("currency_from") == new) | (F.col("currency_to") == new)
+    added = last.join(sided.where(of_new & (F.col("effective_date") <= at)), ["_other", "_sells"], "left_anti")
+    rate = F.when(F.col("_sells"), F.round(F.col("_last") / F.lit(fixed), 4)).otherwise(F.round(F.col("_last") * F.lit(fixed), 4))
+    return stay.unionByName(added.select(
+        F.when(F.col("_sells"), F.col("_other")).otherwise(F.lit(new)).alias("currency_from"),
+        F.when(F.col("_sells"), F.lit(new)).otherwise(F.col("_other")).alias("currency_to"),
+        rate.cast(RATE_TYPE).alias("rate"), at.alias("effective_date"),
+    ))

@@ -117,3 +117,29 @@ def test_one_username_under_attack_spreads_over_tasks(spark):
     mine = sorted((r.first_seq, r.last_seq, r.failures) for r in runs.where("username = 'ann'").collect())
     assert mine == [(i * 1000, i * 1000 + 998, 949) for i in range(20)]
     assert runs.where("username != 'ann'").count() == 20
+
+
+@pytest.mark.parametrize("scale,least", [("sf0.01", 5), ("odd", 2)])
+def test_stolen_funds_equal_a_plain_trace(spark, scale, least):
+    d = sf_dir(scale)
+    by_name = {u["username"]: u for u in models.rows(d, "bank_users")}
+    failures, exposed = defaultdict(int), {}
+    for a in models.distinct_by_seq(models.rows(d, "login_attempts")):
+        u = by_name.get(a["username"])
+        if u and a["password"] and models.sha(a["password"]) == u["hashed_password"]:
+            if failures[a["username"]] >= least:
+                exposed[u["client_id"]] = min(a["ts"], exposed.get(u["client_id"], a["ts"]))
+            failures[a["username"]] = 0
+        elif a["username"]:
+            failures[a["username"]] += 1
+    opened = {a["account_id"]: exposed[a["client_id"]] for a in models.rows(d, "accounts") if a["client_id"] in exposed}
+    decided, _ = models.replay_transfers(d)
+    reached = {}
+    for r in models.distinct_by_seq(models.rows(d, "transfer_requests")):
+        source, target = r["from_account_id"], r["to_account_id"]
+        if decided[r["seq"]][0] and source != target and r["amount"].quantize(CENT, ROUND_HALF_UP) > 0:
+            if (source in opened and r["ts"] >= opened[source]) or source in reached:
+                first, n, total = reached.get(target, (r["seq"], 0, 0))
+                reached[target] = (first, n + 1, total + decided[r["seq"]][3])
+    got = users.trace_stolen_funds(spark, d, least).collect()
+    assert {r.account_id: (r.first_seq, r.transfers, int(r.received * 100)) for r in got} == reached and reached
