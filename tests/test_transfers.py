@@ -4,6 +4,7 @@ from decimal import Decimal
 import pytest
 
 from ledgerlake.plans import transfers
+from ledgerlake.sources.tables import typed_scan
 from tests import models
 from tests.conftest import sf_dir
 
@@ -41,7 +42,7 @@ def test_log_and_rejects_come_from_one_decision_table(spark, out_dir):
     expected, _ = models.replay_transfers(d)
     rejects = {r.seq: r.error_code for r in transfers.settle_transfers(spark, d, out_dir).collect()}
     assert rejects == {s: v[1] for s, v in expected.items() if not v[0]}
-    log = spark.read.parquet(os.path.join(out_dir, "account_transactions.parquet"))
+    log = typed_scan(spark, out_dir, "account_transactions")
     stored = spark.read.parquet(os.path.join(d, "account_transactions.parquet"))
     accepted = sum(1 for v in expected.values() if v[0])
     assert log.count() == stored.count() + accepted
