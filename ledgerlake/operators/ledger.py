@@ -286,6 +286,28 @@ def balances_after(s: Settlement, accounts: DataFrame) -> DataFrame:
     return j.select(*[new_balance.alias(c) if c == "balance" else F.col(c) for c in accounts.columns])
 
 
+def rate_corrections(s: Settlement, rates: DataFrame) -> DataFrame:
+    """Accepted transfers whose target would have been credited another amount at the quotes in ``rates``.
+
+    difference is what the target is owed, or owes if below zero.
+    """
+    acc = fx.with_rate_as_of(s.decisions.where("accepted"), rates, "currency_from", "currency_to", "ts", "_looked")
+    rate = fx.pair_rate(F.col("currency_from"), F.col("currency_to"), F.col("_looked"))
+    amount = (F.col("amt").cast("decimal(20,0)") / 100).cast("decimal(15,2)")
+    credited = (F.col("credit").cast("decimal(20,0)") / 100).cast("decimal(15,2)")
+    return acc.withColumn("corrected_rate", rate).select(
+        "seq", "to_account_id", F.col("exchange_rate").cast(fx.RATE_TYPE).alias("exchange_rate"), "corrected_rate",
+        (F.round(amount * F.col("corrected_rate"), 2) - credited).cast("decimal(15,2)").alias("difference"),
+    ).where("difference != 0")
+
+
+def with_corrections(accounts: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Accounts with every correction added to its target's balance, even if that falls below zero."""
+    owed = corrections.groupBy(F.col("to_account_id").alias("account_id")).agg(F.sum("difference").alias("_owed"))
+    balance = (F.col("balance") + F.coalesce("_owed", F.lit(0))).cast("decimal(15,2)")
+    return accounts.join(owed, "account_id", "left").withColumn("balance", balance).select(*accounts.columns)
+
+
 def log_rows(s: Settlement, transaction_high_water: int) -> DataFrame:
     """One settled-transaction row per accepted request, ids in seq order."""
     acc = s.decisions.where("accepted").select(

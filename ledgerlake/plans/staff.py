@@ -1,4 +1,4 @@
-"""The bank's staff over time."""
+"""The bank's staff: headcount over time and who works under whom."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators import headcount
+from ledgerlake.operators import headcount, hierarchy
 from ledgerlake.plans.common import load
 
 
@@ -19,6 +19,12 @@ def department_headcount_history(spark: SparkSession, tables_dir: str, first_mon
     return headcount.department_headcount_history(employees, movements, history, first_month, last_month)
 
 
+def payroll_by_manager(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every manager, how many people work under them, directly and through others, and what they earn."""
+    (employees,) = load(spark, tables_dir, "employees")
+    return hierarchy.payroll_by_manager(employees)
+
+
 DEPARTMENT_HEADCOUNT_HISTORY_SQL = """
 WITH months AS (SELECT unnest(generate_series(TIMESTAMP '2022-01-01', TIMESTAMP '2024-07-01', INTERVAL 1 MONTH)) AS m),
 counted AS (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators.ids import assign_ids as rank_ids
 from ledgerlake.operators.ids import high_water_mark
+from ledgerlake.operators.masking import mask_table
 from ledgerlake.operators.quality import widths_for
 from ledgerlake.plans.common import load, requests_of_kind
 from ledgerlake.sources.schemas import (
@@ -18,6 +20,7 @@ from ledgerlake.sources.tables import (
     append_rows, empty_table, materialize, output_dir, table_path, typed_scan, with_defaults, write_table,
 )
 
+MASKED_TABLES = ["bank_clients", "employees", "accounts", "bank_users", "login_attempts", "change_requests"]
 CLIENT_FIELDS = ["first_name", "last_name", "middle_name", "address", "mobile_phone", "email"]
 
 
@@ -45,6 +48,19 @@ def insert_with_defaults(spark: SparkSession, tables_dir: str, out_dir: str | No
     return clients.unionByName(append_rows(new, tables_dir, out_dir, "bank_clients"))
 
 
+def mask_bank_tables(spark: SparkSession, tables_dir: str, secret: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Write a copy of the bank's tables for testers, without names, contacts and credentials; returns its clients.
+
+    The same ``secret`` gives the same copy. Without one, a fresh one is drawn
+    and forgotten, so that no later copy can be joined with this one.
+    """
+    secret = secrets.token_hex(32) if secret is None else secret
+    out_dir = output_dir(spark, out_dir, "mask_bank_tables")
+    for name in MASKED_TABLES:
+        write_table(mask_table(typed_scan(spark, tables_dir, name), secret), table_path(out_dir, name))
+    return typed_scan(spark, out_dir, "bank_clients")
+
+
 def insert_returning(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The client id each add_client request received, keyed by its seq."""
     clients, cr = load(spark, tables_dir, "bank_clients", "change_requests")

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators import ledger, tiers
-from ledgerlake.plans.common import DEFAULT_AS_OF, distinct_requests, load
+from ledgerlake.operators import changes, ledger, tiers
+from ledgerlake.plans.common import DEFAULT_AS_OF, distinct_requests, load, requests_of_kind
 from ledgerlake.sources.schemas import HOME_CURRENCY, VIP_THRESHOLD
-from ledgerlake.sources.tables import append_rows, output_dir, table_path, write_table
+from ledgerlake.sources.tables import append_rows, materialize, output_dir, table_path, write_table
 
 
 def _settle(spark: SparkSession, tables_dir: str):
@@ -71,3 +71,20 @@ def settle_and_refresh_tiers(spark: SparkSession, tables_dir: str, as_of=DEFAULT
     _add_to_log(s, tables_dir, out_dir)
     write_table(tiers.with_new_status(clients, result), table_path(out_dir, "bank_clients"))
     return result
+
+
+def book_rate_corrections(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What each target account is owed or owes after the quotes that its transfers used were replaced.
+
+    Transfers settle at the stored quotes, then the rate requests apply.
+    Accepted transfers stay accepted. The next accounts, corrections included,
+    and the next quotes are written.
+    """
+    s, accounts, rates = _settle(spark, tables_dir)
+    (requests,) = load(spark, tables_dir, "change_requests")
+    quotes = materialize(changes.upsert_exchange_rates(rates, requests_of_kind(requests, "upsert_rate")).table, "quotes")
+    corrections = materialize(ledger.rate_corrections(s, quotes), "corrections")
+    out_dir = output_dir(spark, out_dir, "book_rate_corrections")
+    write_table(ledger.with_corrections(ledger.balances_after(s, accounts), corrections), table_path(out_dir, "accounts"))
+    write_table(quotes, table_path(out_dir, "exchange_rates"))
+    return corrections

@@ -1,5 +1,6 @@
 import os
-from decimal import Decimal
+from collections import defaultdict
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
@@ -49,3 +50,36 @@ def test_log_and_rejects_come_from_one_decision_table(spark, out_dir):
     new = log.where(log.transaction_id > stored.agg({"transaction_id": "max"}).first()[0])
     ids = sorted(r.transaction_id for r in new.select("transaction_id").collect())
     assert ids == list(range(ids[0], ids[0] + accepted))
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_corrections_equal_a_second_look_at_every_transfer(spark, scale, replays, out_dir):
+    d = sf_dir(scale)
+    decided, balances = replays[scale]
+    stored = {(q["currency_from"], q["currency_to"], q["effective_date"]): q["rate"] for q in models.rows(d, "exchange_rates")}
+    for r in models.distinct_by_seq(models.rows(d, "change_requests")):
+        key = (r["currency_from"], r["currency_to"], r["effective_date"])
+        fits = all(key) and r["rate"] is not None and all(len(c.encode()) <= 3 for c in key[:2])
+        if r["kind"] == "upsert_rate" and fits and (rate := r["rate"].quantize(Decimal("0.0001"), ROUND_HALF_UP)) < 10**6:
+            stored[key] = rate
+    quotes = defaultdict(list)
+    for (cf, ct, at), rate in stored.items():
+        quotes[cf, ct].append({"effective_date": at, "rate": rate})
+    currency = {a["account_id"]: a["currency"] for a in models.rows(d, "accounts")}
+    want, balances = {}, dict(balances)
+    for r in models.distinct_by_seq(models.rows(d, "transfer_requests")):
+        accepted, _, used, credited = decided[r["seq"]]
+        pair = currency.get(r["from_account_id"]), currency.get(r["to_account_id"])
+        if not accepted or None in pair or pair[0] == pair[1]:
+            continue
+        rate = max((q for q in quotes[pair] if q["effective_date"] <= r["ts"]), key=lambda q: q["effective_date"])["rate"]
+        amount = r["amount"].quantize(Decimal("0.01"), ROUND_HALF_UP)
+        owed = (amount * rate).quantize(Decimal("0.01"), ROUND_HALF_UP) - Decimal(credited) / 100
+        if owed:
+            want[r["seq"]] = (r["to_account_id"], used, rate, owed)
+            balances[r["to_account_id"]] += int(owed * 100)
+    got = transfers.book_rate_corrections(spark, d, out_dir)
+    assert {r.seq: tuple(r)[1:] for r in got.collect()} == want
+    after = {r.account_id: r.balance for r in typed_scan(spark, out_dir, "accounts").collect()}
+    assert after == {k: Decimal(v) / 100 for k, v in balances.items()}
+    assert typed_scan(spark, out_dir, "exchange_rates").dropDuplicates(["currency_from", "currency_to", "effective_date"]).count() == len(stored)
