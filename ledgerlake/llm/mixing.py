@@ -8,6 +8,11 @@ fractions never changes, so a source's mix keeps to its target. Documents of
 like size meet first, which holds the words to the target as well. Each block
 of documents leaves one unsettled document, and these meet again in blocks
 until one per source is left: a reduction tree over the whole table.
+
+A text that holds a good part of its source's words has no document of like
+size to meet. Such texts, a bounded number per source, are settled first,
+largest first, each against all the rest of its source: what it takes above or
+below its share changes the fractions of the others.
 """
 
 from __future__ import annotations
@@ -22,6 +27,7 @@ from ledgerlake.sources.tables import materialize
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
 BLOCK = 128
+HEAVY = 256  # a text is heavy above this part of its source, so a source has fewer heavy texts than this
 SEED = 17
 
 
@@ -110,7 +116,43 @@ def pivotal_rounding(units: DataFrame, block: int = BLOCK) -> DataFrame:
         likeness = F.lit(0)
 
 
-def mix_sources(docs: DataFrame, weights=WEIGHTS, most: float = MOST_COPIES) -> DataFrame:
+def _settle_next(most: float):
+    """Settle one heavy text at the number of copies below or above its share."""
+    def settle(state: Column, text: Column) -> Column:
+        rest = state["size"] - text["size"]
+        share = F.greatest(F.lit(0.0), F.least(state["words"] / state["size"], F.lit(float(most))))
+        below = F.floor(share).cast("int")
+        above = F.least(below + 1, F.lit(int(most)))
+
+        def missed(copies: Column) -> Column:  # words that the rest can't make up for
+            left = state["words"] - copies * text["size"]
+            return F.greatest(-left, left - most * rest, F.lit(0.0))
+
+        gap = missed(above) - missed(below)
+        up = F.when(gap == 0, text["chance"] < share - below).otherwise(gap < 0)
+        copies = F.when(up, above).otherwise(below)
+        return F.struct(
+            (state["words"] - copies * text["size"]).alias("words"), rest.alias("size"),
+            F.concat(state["done"], F.array(F.struct(text["row"].alias("row"), copies.alias("copies")))).alias("done"),
+        )
+    return settle
+
+
+def settle_heavy(rows: DataFrame, most: float = MOST_COPIES) -> DataFrame:
+    """Per source the copies of its heavy texts (done), and the words that the others, ``size`` long, have to give.
+
+    ``rows`` has row, doc_id, content, source, size, source_size and target.
+    """
+    text = F.struct("size", _chance(F.col("doc_id"), F.col("content")).alias("chance"), "row")
+    heavy = F.collect_list(F.when(F.col("size") * HEAVY > F.col("source_size"), text))
+    nothing = F.array().cast("array<struct<row:bigint,copies:int>>")
+    start = F.struct(F.col("target").alias("words"), F.col("source_size").alias("size"), nothing.alias("done"))
+    return rows.groupBy("source", "source_size", "target").agg(F.sort_array(heavy, asc=False).alias("heavy")).select(
+        "source", "source_size", "target", F.aggregate("heavy", start, _settle_next(most)).alias("end")
+    ).select("source", "source_size", "target", "end.*")
+
+
+def mix_sources(docs: DataFrame, weights=WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
     """How often the mix takes each document.
 
     Returns a row per row of ``docs``: row, doc_id, size (words), source_size,
@@ -128,23 +170,22 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, most: float = MOST_COPIES) ->
     )
     targets = source_targets(
         sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most
+    ).select(F.col("source").alias("of"), "source_size", "target")
+    same_source = F.col("source").eqNullSafe(F.col("of"))
+    settled = materialize(settle_heavy(sized.join(targets, same_source).drop("of"), most), "settled")
+    share = F.greatest(F.lit(0.0), F.least(F.coalesce(F.try_divide("words", "size"), F.lit(0.0)), F.lit(float(most))))
+    shares = settled.select(
+        F.col("source").alias("of"), "source_size", "target", F.floor(share).alias("whole"), (share - F.floor(share)).alias("part")
     )
-    ratio = F.coalesce(
-        F.least(F.try_divide(F.col("target"), F.col("source_size")), F.lit(float(most))), F.lit(0.0)
-    )
-    targets = targets.select(
-        F.col("source").alias("of"), "source_size", "target",
-        F.floor(ratio).alias("whole"), (ratio - F.floor(ratio)).alias("part"),
-    )
-    rows = sized.join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of")
+    rows = sized.join(shares, same_source).drop("of")
     # draws go by the order of ids and contents, so they don't depend on how the table is stored
-    open_ = with_positions(
-        rows.where("size > 0 and part > 0").select("row", "doc_id", "content", "source", "size", "part"), "doc_id", "content", "row"
-    )
-    settled = pivotal_rounding(open_.select(F.col("position").alias("row"), "source", "size", "part"))
-    extra = open_.select("row", "position").join(settled.withColumnRenamed("row", "position"), "position").drop("position")
-    copies = F.col("whole") + F.coalesce("extra", F.lit(0))
-    return rows.join(extra, "row", "left").select(
+    light = rows.where((F.col("size") > 0) & (F.col("part") > 0) & (F.col("size") * HEAVY <= F.col("source_size")))
+    open_ = with_positions(light.select("row", "doc_id", "content", "source", "size", "part", "whole"), "doc_id", "content", "row")
+    rounded = pivotal_rounding(open_.select(F.col("position").alias("row"), "source", "size", "part"))
+    drawn = open_.select("row", "position", "whole").join(rounded.withColumnRenamed("row", "position"), "position")
+    known = drawn.select("row", (F.col("whole") + F.col("extra")).cast("int").alias("copies")).unionByName(settled.select(F.inline("done")))
+    copies = F.coalesce("copies", "whole")
+    return rows.join(known, "row", "left").select(
         "row", "doc_id", "size", "source_size", "target",
         copies.alias("copies"), (F.col("size") * copies).alias("taken"),
     )

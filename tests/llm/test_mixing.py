@@ -47,6 +47,17 @@ def test_taken_words_keep_to_the_targets_and_reruns_agree(spark):
     assert sorted(map(tuple, got)) == sorted(map(tuple, mix_sources(docs).collect()))
 
 
+def test_a_source_with_a_few_long_texts_keeps_to_its_target(spark):
+    # one text holds up to more than half of its source
+    sizes = {"a": [5000, 900, 800] + [40] * 90, "b": [3000] + [25] * 130, "c": [9000] + [50] * 120}
+    rows = [(1000 * i + k, "w " * n, None, s, 0, "") for i, (s, ns) in enumerate(sizes.items()) for k, n in enumerate(ns)]
+    got = mix_sources(documents(spark, rows)).collect()
+    assert all(0 <= r.copies <= 3 for r in got) and len(got) == len(rows)
+    for i in range(3):
+        of = [r for r in got if r.doc_id // 1000 == i]
+        assert sum(r.taken for r in of) == pytest.approx(of[0].target, rel=0.02)
+
+
 def test_rounding_keeps_the_sum_and_the_chances(spark):
     units = spark.range(4000).selectExpr("id as row", "'s' as source", "1L as size", "0.3D as part")
     extra = [r.extra for r in pivotal_rounding(units, block=16).collect()]
