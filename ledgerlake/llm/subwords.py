@@ -114,7 +114,8 @@ class Lattices(dict):
         self.used, self.new = 0, []
         self.stop, self.first, self.count = np.zeros((3, LATTICE_NODES), np.int32)
         self.edges = 0  # filled in the arrays below, which have room for more
-        self.piece, self.length = np.empty((2, LATTICE_NODES), np.int32)
+        self.piece = np.empty(LATTICE_NODES, np.min_scalar_type(len(self.vocabulary.pieces)))
+        self.length = np.empty(LATTICE_NODES, np.min_scalar_type(max(map(len, self.vocabulary.pieces))))
         self.chance, self.upto = np.empty((2, LATTICE_NODES), np.float32)
 
     def __missing__(self, word: bytes) -> int:
