@@ -366,6 +366,12 @@ def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, k: int) -
         yield flush(rows)
 
 
+def _seeded(docs: DataFrame, seed: Column | None = None) -> DataFrame:
+    body = F.coalesce("text", F.lit("")).cast("binary")
+    seed = F.xxhash64("doc_id", "text") if seed is None else seed
+    return docs.select(F.col("doc_id").cast("long"), seed.alias("seed"), body.alias("body"))
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary, samples: int = SAMPLES, seed: Column | None = None) -> DataFrame:
     """Draw up to ``samples`` distinct segmentations of every text of ``docs`` (doc_id, text).
 
@@ -375,15 +381,22 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, samples: int = SAMPLES, seed
     text has one segmentation, the empty one. Texts over 1 MB are encoded in
     parts, which keeps memory bounded.
     """
-    body = F.coalesce("text", F.lit("")).cast("binary")
-    rows = docs.select(F.col("doc_id").cast("long"), (F.xxhash64("doc_id", "text") if seed is None else seed).alias("seed"), body.alias("body"))
-    return rows.mapInArrow(partial(_encode, vocabulary=vocabulary, k=samples), ENCODED)
+    return _seeded(docs, seed).mapInArrow(partial(_encode, vocabulary=vocabulary, k=samples), ENCODED)
 
 
 def _decode(batches: Iterator[pa.RecordBatch], pieces: list[bytes]) -> Iterator[pa.RecordBatch]:
+    table = pa.array(pieces, pa.binary())
     for batch in batches:
-        body = [b"".join(map(pieces.__getitem__, ids.values.to_numpy().tolist())) for ids in batch["ids"]]
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(body, pa.binary())], [*batch.schema.names, "body"])
+        ids = batch["ids"]
+        joined = table.take(ids.flatten())  # the pieces lie one after the other, so every text is a range of them
+        ends = np.frombuffer(joined.buffers()[1], np.int32)[:len(joined) + 1] if len(joined) else np.zeros(1, np.int32)
+        cuts = np.concatenate(([0], np.cumsum(ids.value_lengths().to_numpy()))).astype(np.int64)
+        body = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends[cuts]), joined.buffers()[2] or pa.py_buffer(b"")])
+        yield pa.RecordBatch.from_arrays([*batch.columns, body], [*batch.schema.names, "body"])
+
+
+def _encode_and_decode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, k: int) -> Iterator[pa.RecordBatch]:
+    return _decode(_encode(batches, vocabulary, k), vocabulary.pieces)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -393,7 +406,11 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Two sampled segmentations of every document, and a digest of the text they decode to."""
+    """Two sampled segmentations of every document, and a digest of the text they decode to.
+
+    One Python worker a task does both, which halves the memory that they take.
+    """
     vocabulary = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
-    encoded = encode(documents(spark, tables_dir), vocabulary)
-    return decode(encoded, vocabulary).withColumn("text_sha256", F.sha2("body", 256)).drop("body")
+    both = partial(_encode_and_decode, vocabulary=vocabulary, k=SAMPLES)
+    decoded = _seeded(documents(spark, tables_dir)).mapInArrow(both, f"{ENCODED}, body binary")
+    return decoded.withColumn("text_sha256", F.sha2("body", 256)).drop("body")
