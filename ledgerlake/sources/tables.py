@@ -22,6 +22,8 @@ from pyspark.sql import types as T
 
 from ledgerlake.sources.schemas import SCHEMAS
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
@@ -182,11 +184,19 @@ def materialize(df: DataFrame, label: str = "step") -> DataFrame:
     """Write ``df`` once below the shared checkpoint folder and read it back.
 
     This cuts the lineage, so a lost executor costs only the steps after the
-    written table.
+    written table. Shuffle files that led to it go as soon as it is written.
     """
     spark = df.sparkSession
     path = scratch_path(spark, label)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
