@@ -231,8 +231,10 @@ def without_repeats(docs: DataFrame, width: int = WIDTH, gram: int = GRAM) -> Da
     edges = passed.where("not repeat").groupBy("row").agg(F.collect_list(F.struct("low", "high")).alias("edges"))
     windows = bodies.join(edges, "row").select("row", doc_id, "body", "edges").mapInArrow(partial(_windows, width=width), FOUND)
     place = F.row_number().over(Window.partitionBy("one", "two").orderBy(*ORDER))
-    late = windows.withColumn("place", place).where("repeat or place > 1").select(
-        "row", "low", (F.col("low") + F.col("size")).alias("high")
+    late = materialize(
+        windows.withColumn("place", place).where("repeat or place > 1")
+        .select("row", "low", (F.col("low") + F.col("size")).alias("high")),
+        "windows",
     )
     spans = passed.where("repeat").select("row", "low", "high").unionByName(late).groupBy("row").agg(
         F.collect_list(F.struct("low", "high")).alias("spans")
