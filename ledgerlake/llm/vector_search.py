@@ -27,6 +27,7 @@ SEGMENTS = (8, 32)
 QUERY_BLOCK = 16_384
 VECTOR_BLOCK = 8_192
 CHUNK_PAIRS = 1 << 19
+CHUNK_CELLS = 1 << 20  # components gathered at a time to score pairs
 FOUND = "query_id long, vec_id long, score long"
 
 
@@ -39,8 +40,17 @@ def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
     return np.hstack((means * np.sqrt(sizes), np.sqrt(squares)))
 
 
+def _best(found: list[pd.DataFrame], k: int) -> pd.DataFrame:
+    best = pd.concat(found).sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
+    return best.groupby("query_id").head(k)
+
+
 def block_top_k(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The k best vectors of one block for each query of another, ties to the smaller id."""
+    """The k best vectors of one block for each query of another, ties to the smaller id.
+
+    Queries are done a few at a time, and only the k best of each are kept, so
+    that memory is bounded however many vectors score alike.
+    """
     found = []
     if len(queries) and len(vectors):
         exact = [np.stack(f["vector"]).astype(np.int64) for f in (queries, vectors)]
@@ -49,6 +59,7 @@ def block_top_k(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.Data
         coarse, fine = ([segment_statistics(p, s) for p in plain] for s in SEGMENTS)
         longest = np.linalg.norm(plain[1], axis=1).max()
         step = max(1, CHUNK_PAIRS // len(vectors))
+        pairs = max(1, CHUNK_CELLS // max(exact[0].shape[1], fine[0].shape[1]))
         for low in range(0, len(queries), step):
             rows = slice(low, low + step)
             slack = 1 + 1e-9 * longest * np.linalg.norm(plain[0][rows], axis=1)  # rounding of the bounds
@@ -59,19 +70,21 @@ def block_top_k(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.Data
             scores[np.isneginf(np.take_along_axis(most, first, axis=1))] = -np.inf
             reach = scores.min(axis=1) if first.shape[1] == k else np.full(len(first), -np.inf)
             q, x = np.nonzero((most >= reach[:, None]) & ~np.isneginf(most))
-            for at in range(0, len(q), CHUNK_PAIRS):
-                a, b = q[at:at + CHUNK_PAIRS], x[at:at + CHUNK_PAIRS]
+            reached = []
+            for at in range(0, len(q), pairs):
+                a, b = q[at:at + pairs], x[at:at + pairs]
                 near = np.einsum("pd,pd->p", fine[0][a + low], fine[1][b]) + slack[a] >= reach[a]
                 a, b = a[near], b[near]
                 score = np.einsum("pd,pd->p", exact[0][a + low], exact[1][b])
                 good = score >= reach[a]
-                found.append(pd.DataFrame({
+                reached.append(pd.DataFrame({
                     "query_id": ids[0][a[good] + low], "vec_id": ids[1][b[good]], "score": score[good]
                 }))
+            if reached:
+                found.append(_best(reached, k))
     if not found:
         return pd.DataFrame({c: pd.Series(dtype="int64") for c in ("query_id", "vec_id", "score")})
-    best = pd.concat(found).sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
-    return best.groupby("query_id").head(k)
+    return _best(found, k)
 
 
 def top_k(queries: DataFrame, vectors: DataFrame, k: int = TOP) -> DataFrame:

@@ -1,7 +1,10 @@
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 import pytest
 
-from ledgerlake.llm.vector_search import nearest_vectors, top_k
+from ledgerlake.llm.vector_search import block_top_k, nearest_vectors, top_k
 
 
 def brute_force(queries, vectors, k):
@@ -24,6 +27,19 @@ def test_equals_brute_force(spark, width):
     assert got == brute_force(queries, rows, 5)
 
 
+def test_memory_stays_bounded_when_all_vectors_score_alike():
+    vectors = pd.DataFrame({"vec_id": range(8000), "vector": [np.arange(64)] * 8000})
+    queries = pd.DataFrame({"vec_id": range(10_000, 10_130), "vector": [np.arange(64)] * 130})
+    tracemalloc.start()
+    try:
+        found = block_top_k(queries, vectors, 5)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found.groupby("query_id")["vec_id"].apply(list).tolist() == [[0, 1, 2, 3, 4]] * 130
+    assert peak < 200 << 20, peak
+
+
 def test_fewer_rows_than_k_and_odd_vectors(spark, tmp_path):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [0.5, 0.1], 1), (50, [0.5, -0.1], 1), (3, None, 1), (4, [nan, 1.0], 1), (5, [None, 1.0], 1),
