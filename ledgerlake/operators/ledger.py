@@ -9,9 +9,9 @@ refusal and one global loop does not scale. The job instead:
 1. classifies every request once (missing accounts, NULL amounts and
    missing rates are decided without balances);
 2. bounds each funds check by the lowest and highest balance any outcome of
-   the earlier transfers could leave (two running sums per account, split
-   into seq blocks so a busy account spreads over many tasks); most checks
-   are decided by these bounds alone;
+   the earlier transfers could leave (two running sums per account, busy
+   ones split into seq blocks so that they spread over many tasks); most
+   checks are decided by these bounds alone;
 3. solves the remaining checks by iterating to a fixed point: per account,
    the legs between two undecided checks are summed with a grouped
    aggregate (partial aggregation, so a busy account is no hot spot), and a
@@ -33,10 +33,11 @@ from typing import NamedTuple
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ledgerlake.operators import fx
 from ledgerlake.operators.ids import assign_ids, high_water_mark
-from ledgerlake.operators.prefix import block_bounds, sums_before
+from ledgerlake.operators.prefix import BLOCK, add_earlier_blocks, block_bounds, busy_keys, sums_in_block, with_blocks
 from ledgerlake.sources.schemas import (
     ERR_FUNDS, ERR_NO_RATE, ERR_SOURCE_MISSING, ERR_TARGET_MISSING, SCHEMAS,
 )
@@ -56,7 +57,8 @@ def classify(requests: DataFrame, accounts: DataFrame, rates: DataFrame) -> Data
     acc = accounts.select("account_id", "currency", "balance")
     src = acc.select(F.col("account_id").alias("_src"), F.col("currency").alias("currency_from"),
                      F.col("balance").alias("_src_balance"))
-    dst = acc.select(F.col("account_id").alias("_dst"), F.col("currency").alias("currency_to"))
+    dst = acc.select(F.col("account_id").alias("_dst"), F.col("currency").alias("currency_to"),
+                     F.col("balance").alias("_dst_balance"))
     r = requests.select("seq", "ts", "from_account_id", "to_account_id", "amount")
     r = r.join(src, r["from_account_id"] == src["_src"], "left")
     r = r.join(dst, r["to_account_id"] == dst["_dst"], "left")
@@ -84,15 +86,20 @@ def classify(requests: DataFrame, accounts: DataFrame, rates: DataFrame) -> Data
         "exchange_rate", kind.alias("kind"), final_code.cast("int").alias("final_code"),
         cents_of(F.col("amount")).alias("amt"), cents_of(credited).alias("credit"),
         cents_of(F.col("_src_balance")).alias("src_stored"),
+        cents_of(F.col("_dst_balance")).alias("dst_stored"),
     )
 
 
-def legs_of(cls: DataFrame, accounts: DataFrame, bounds: list | None = None) -> DataFrame:
-    """Balance events of movers and probes, with lower/upper balance bounds.
+def legs_of(cls: DataFrame, bounds: list, busy: list) -> DataFrame:
+    """Balance events of movers and probes, checks judged by the bounds of their balance.
 
     A check leg sits on the source: it tests ``amt`` and, for a mover,
     applies ``delta`` when accepted (a self transfer is one step netting
     debit and credit). A credit leg adds the converted amount to the target.
+    ``k`` counts the open checks before a leg in its account and block. Credit
+    legs of accounts without open checks are left out; ``in_play`` is false for
+    the checks of such accounts. Everything follows from one order of the legs,
+    so they are shuffled once.
     """
     live = cls.where(F.col("kind") != "final")
     self_t = F.col("from_account_id") == F.col("to_account_id")
@@ -101,28 +108,30 @@ def legs_of(cls: DataFrame, accounts: DataFrame, bounds: list | None = None) ->
         F.col("from_account_id").alias("account_id"), "seq", F.lit(True).alias("is_check"),
         is_mover.alias("is_mover"), "amt",
         F.when(~is_mover, F.lit(0)).when(self_t, F.col("credit") - F.col("amt"))
-        .otherwise(-F.col("amt")).alias("delta"),
+        .otherwise(-F.col("amt")).alias("delta"), F.col("src_stored").alias("stored"),
     )
     credit = live.where(is_mover & ~self_t).select(
         F.col("to_account_id").alias("account_id"), "seq", F.lit(False).alias("is_check"),
         F.lit(True).alias("is_mover"), F.lit(None).cast("long").alias("amt"),
-        F.col("credit").alias("delta"),
+        F.col("credit").alias("delta"), F.col("dst_stored").alias("stored"),
     )
-    stored = accounts.select(F.col("account_id").alias("_aid"), cents_of(F.col("balance")).alias("stored"))
-    legs = check.unionByName(credit)
-    legs = legs.join(stored, legs["account_id"] == stored["_aid"], "inner").drop("_aid")
-    legs = sums_before(legs, "account_id", "seq", {
-        "_low": F.least(F.col("delta"), F.lit(0)), "_high": F.greatest(F.col("delta"), F.lit(0)),
-    }, bounds=bounds)
-    legs = legs.withColumn("_low", F.col("stored") + F.col("_low")).withColumn(
-        "_high", F.col("stored") + F.col("_high"))
+    events = with_blocks(check.unionByName(credit), "account_id", "seq", bounds, busy)
+    moved = {"_low": F.least(F.col("delta"), F.lit(0)), "_high": F.greatest(F.col("delta"), F.lit(0))}
+    legs = add_earlier_blocks(sums_in_block(events, "account_id", "seq", moved), "account_id", moved, busy, events)
     state = (
         F.when(~F.col("is_check"), F.lit(None))
-        .when(F.col("_low") >= F.col("amt"), F.lit("ok"))
-        .when(F.col("_high") < F.col("amt"), F.lit("bad"))
+        .when(F.col("stored") + F.col("_low") >= F.col("amt"), F.lit("ok"))
+        .when(F.col("stored") + F.col("_high") < F.col("amt"), F.lit("bad"))
         .otherwise(F.lit("open"))
     )
-    return legs.withColumn("state", state).drop("_low", "_high")
+    legs = sums_in_block(legs.withColumn("state", state).drop("_low", "_high"), "account_id", "seq", {"k": is_open()})
+    any_open = F.max(is_open()).over(Window.partitionBy("account_id", BLOCK))
+    legs = legs.withColumn("in_play", any_open | F.col("account_id").isin(busy))
+    return legs.where("is_check or in_play")
+
+
+def is_open() -> Column:
+    return F.coalesce(F.col("state") == "open", F.lit(False))
 
 
 FOLD_SCHEMA = "seq long, ok boolean"
@@ -169,37 +178,22 @@ def settle(requests: DataFrame, accounts: DataFrame, rates: DataFrame) -> Settle
     every output derives from the same decisions."""
     cls = materialize(classify(requests, accounts, rates))
     parts = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    seq_bounds = block_bounds(cls, "seq", parts)
-    legs = materialize(legs_of(cls, accounts, seq_bounds))
-
-    open_checks = legs.where(F.col("state") == "open")
-    # The state a mover's credit leg inherits from the mover's own check.
-    mover_state = legs.where("is_check").select(F.col("seq").alias("_ms"), F.col("state").alias("_mstate"))
-    busy = open_checks.select(F.col("account_id").alias("_busy")).distinct()
-    events = legs.join(busy, legs["account_id"] == busy["_busy"], "left_semi")
-    events = events.join(mover_state, events["seq"] == mover_state["_ms"], "left").drop("_ms")
-    is_open = F.coalesce(F.col("state") == "open", F.lit(False))
-    events = sums_before(events, "account_id", "seq", {"k": F.when(is_open, 1).otherwise(0)}, bounds=seq_bounds)
-    events = materialize(events)
-    checks = events.where(is_open).select("account_id", "seq", "k", "amt", "delta", "stored", "is_mover")
-    others = events.where(~is_open).select(
-        "account_id", "seq", "k",
-        F.when(F.col("is_check") & (F.col("state") == "ok"), F.col("delta"))
-        .when(F.col("is_check"), F.lit(0))
-        .when(F.col("_mstate") == "ok", F.col("delta"))
-        .when(F.col("_mstate") == "bad", F.lit(0))
-        .alias("fixed"),
-        F.when(~F.col("is_check") & (F.col("_mstate") == "open"), F.col("delta")).alias("pending"),
-    )
-    fixed_seg = others.where(F.col("fixed").isNotNull()).groupBy("account_id", "k").agg(
-        F.sum("fixed").alias("total")
+    busy = busy_keys(cls, "from_account_id", "to_account_id")
+    legs = materialize(legs_of(cls, block_bounds(cls, "seq", parts), busy))
+    events = add_earlier_blocks(legs, "account_id", {"k": is_open()}, busy).where("in_play")
+
+    checks = materialize(events.where(is_open()).select("account_id", "seq", "k", "amt", "delta", "stored", "is_mover"))
+    # A credit follows its mover's own check: refused ones move nothing, open ones wait for the fold.
+    movers = legs.where("is_check and is_mover and state != 'bad'").select("seq", (F.col("state") == "ok").alias("sure"))
+    credits = materialize(events.where("not is_check").select("account_id", "seq", "k", "delta").join(movers, "seq"))
+    pending = credits.where("not sure").select("account_id", "seq", "k", F.col("delta").alias("pending"))
+    fixed = credits.where("sure").select("account_id", "k", "delta").unionByName(
+        events.where("is_check and state = 'ok'").select("account_id", "k", "delta")
     )
-    pending = materialize(others.where(F.col("pending").isNotNull()).select("account_id", "seq", "k", "pending"))
-    fixed_seg = materialize(fixed_seg)
     starts = checks.select("account_id", "stored").distinct().select(
         "account_id", F.lit(-1).cast("long").alias("k"), F.col("stored").alias("total")
     )
-    fixed_seg = materialize(fixed_seg.unionByName(starts))
+    fixed_seg = materialize(fixed.groupBy("account_id", "k").agg(F.sum("delta").alias("total")).unionByName(starts))
     check_rows = checks.select(
         "account_id", "k", F.lit(1).alias("kind"), F.lit(0).cast("long").alias("total"), "seq", "amt", "delta"
     )

@@ -4,8 +4,8 @@ A window partitioned by the key sends every row of that key to one task. Here
 the order column is cut into blocks at approximate quantiles (one small
 sampling job), so each (key, block) holds a bounded share of a busy key. The
 sums are computed within (key, block), and each block adds the exclusive total
-of the key's earlier blocks, taken from a pre-aggregated table of one row per
-(key, block).
+of the key's earlier blocks. Only some keys are cut, among them all with a notable
+share of the rows, so the table of totals is small, and the rows are shuffled once.
 """
 
 from __future__ import annotations
@@ -14,6 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+BUSY_SHARE = 0.001
+BLOCK = "_blk"
+
 
 def block_bounds(df: DataFrame, order_col: str, num_blocks: int) -> list:
     """Approximate quantiles of ``order_col`` cutting it into ``num_blocks``."""
@@ -38,6 +41,43 @@ def block_of(order_col: str, bounds: list) -> Column:
     return search(0, len(bounds))
 
 
+def busy_keys(df: DataFrame, *keys: str) -> list:
+    """All values that hold more than ``BUSY_SHARE`` of the rows in one of the columns ``keys``, and some others.
+
+    The search takes one pass without a shuffle and finds at most 1 / ``BUSY_SHARE`` values a column.
+    """
+    found = df.freqItems(list(keys), BUSY_SHARE).first()
+    return sorted({v for values in found for v in values or [] if v is not None})
+
+
+def with_blocks(df: DataFrame, key: str, order_col: str, bounds: list, busy: list) -> DataFrame:
+    """Add each row's block: 0 for all rows of a key that is not in ``busy``."""
+    block = F.when(F.col(key).isin(busy), block_of(order_col, bounds)).otherwise(0)
+    return df.withColumn(BLOCK, block.cast("int"))
+
+
+def sums_in_block(df: DataFrame, key: str, order_col: str, values: dict[str, Column]) -> DataFrame:
+    """Add, per name in ``values``, its sum over the earlier rows of the same key and block."""
+    within = Window.partitionBy(key, BLOCK).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    return df.withColumns({k: F.coalesce(F.sum(v.cast("long")).over(within), F.lit(0)) for k, v in values.items()})
+
+
+def add_earlier_blocks(df: DataFrame, key: str, values: dict[str, Column], busy: list, source: DataFrame | None = None) -> DataFrame:
+    """Turn sums within blocks into sums over all earlier rows of the key.
+
+    ``source`` has the columns of ``values`` if ``df`` takes longer to compute.
+    """
+    if not busy:
+        return df
+    cut = (df if source is None else source).where(F.col(key).isin(busy))
+    totals = cut.groupBy(key, BLOCK).agg(*[F.sum(v.cast("long")).alias(f"_t_{k}") for k, v in values.items()])
+    earlier = Window.partitionBy(key).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(key, BLOCK, *[F.sum(f"_t_{k}").over(earlier).alias(f"_o_{k}") for k in values])
+    d = df.join(F.broadcast(offsets), [key, BLOCK], "left")
+    d = d.withColumns({k: F.col(k) + F.coalesce(f"_o_{k}", F.lit(0)) for k in values})
+    return d.select(*df.columns)
+
+
 def sums_before(df: DataFrame, key: str, order_col: str, values: dict[str, Column],
                 num_blocks: int | None = None, bounds: list | None = None) -> DataFrame:
     """Add, per name in ``values``, the sum of that expression over the rows
@@ -49,15 +89,6 @@ def sums_before(df: DataFrame, key: str, order_col: str, values: dict[str, Colum
     if bounds is None:
         n = num_blocks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         bounds = block_bounds(df, order_col, n)
-    d = df.withColumn("_blk", block_of(order_col, bounds).cast("int"))
-    d = d.withColumns({f"_v_{k}": v.cast("long") for k, v in values.items()})
-    totals = d.groupBy(key, "_blk").agg(*[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in values])
-    earlier = Window.partitionBy(key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        key, "_blk", *[F.coalesce(F.sum(f"_t_{k}").over(earlier), F.lit(0)).alias(f"_o_{k}") for k in values]
-    )
-    within = Window.partitionBy(key, "_blk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    d = d.withColumns({f"_w_{k}": F.coalesce(F.sum(f"_v_{k}").over(within), F.lit(0)) for k in values})
-    d = d.join(offsets, [key, "_blk"], "inner")
-    d = d.withColumns({k: (F.col(f"_o_{k}") + F.col(f"_w_{k}")).cast("long") for k in values})
-    return d.drop("_blk", *[f"_{p}_{k}" for k in values for p in ("v", "w", "o")])
+    busy = busy_keys(df, key)
+    d = with_blocks(df, key, order_col, bounds, busy)
+    return add_earlier_blocks(sums_in_block(d, key, order_col, values), key, values, busy, d).drop(BLOCK)

@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.ids import assign_ids
-from ledgerlake.operators.prefix import block_of, sums_before
+from ledgerlake.operators.prefix import BUSY_SHARE, block_of, busy_keys, sums_before
 
 
 def test_sums_before_equals_plain_running_sum_with_a_hot_key(spark):
@@ -20,6 +20,23 @@ def test_sums_before_equals_plain_running_sum_with_a_hot_key(spark):
     assert got == expected
 
 
+def test_rows_are_shuffled_once_and_few_keys_are_cut(spark, capsys):
+    rows = spark.range(5000).selectExpr("id % 2500 as k", "id as o").union(spark.range(5000, 9000).selectExpr("7L", "id"))
+    assert 7 in busy_keys(rows, "k") and len(busy_keys(rows, "k")) <= 1 / BUSY_SHARE
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        summed = sums_before(rows, "k", "o", {"s": F.lit(1)}, num_blocks=7)
+        capsys.readouterr()
+        summed.explain()
+        # the others deal out the totals of busy keys, by block and then by key
+        assert capsys.readouterr().out.count("Exchange hashpartitioning") == 3
+        assert summed.where("k = 7").agg(F.max("s")).first()[0] == 4001
+    finally:
+        spark.conf.set(limit, before)
+
+
 def test_block_of_with_thousands_of_blocks(spark):
     bounds = list(range(10, 40_010, 10))
     got = spark.range(0, 41_000, 7).select("id", block_of("id", bounds).alias("b")).collect()
