@@ -11,7 +11,7 @@ is scored once, with at least a block of context.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -36,6 +36,8 @@ BATCH_BLOCKS = 32
 TRAIN_BATCH = 128
 BATCH_BYTES = 4 << 20
 RATE = 0.01
+PASS_RATE = 0.002  # of the pass over all texts
+WEIGHT_UNITS = 1 << 20
 LARGEST = 60.0  # keeps exponentials finite
 NOT_YET = np.tri(BLOCK, 2 * BLOCK, BLOCK, bool)  # (token, key): what a token may see
 DISTANCE = np.clip(BLOCK + np.arange(BLOCK)[:, None] - np.arange(2 * BLOCK), 0, None)
@@ -202,18 +204,29 @@ class Attention:
         np.add.at(g["embed"], keys.ravel(), flat(dx))
         return g
 
-    def train(self, keys: np.ndarray, target: np.ndarray, steps: int = STEPS, seed: int = 1) -> None:
-        rng = np.random.default_rng(seed)
+    def fit(self, batches: Iterable[tuple[np.ndarray, np.ndarray, float]]) -> None:
+        """A step of Adam for each (keys, target, rate)."""
         mean, square = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
-        for step in range(steps if len(keys) else 0):
-            pick = rng.integers(0, len(keys), min(TRAIN_BATCH, len(keys)))
-            rate = RATE * min(1, 2 * (1 - step / steps))
-            for name, g in self.gradient(keys[pick], target[pick]).items():
+        for step, (keys, target, rate) in enumerate(batches):
+            for name, g in self.gradient(keys, target).items():
                 mean[name] += 0.1 * (g - mean[name])
                 square[name] += 0.01 * (g * g - square[name])
                 fair = mean[name] / (1 - 0.9 ** (step + 1)), square[name] / (1 - 0.99 ** (step + 1))
                 self.weights[name] -= np.float32(rate) * fair[0] / (np.sqrt(fair[1]) + np.float32(1e-8))
 
+    def train(self, keys: np.ndarray, target: np.ndarray, steps: int = STEPS, seed: int = 1) -> None:
+        rng = np.random.default_rng(seed)
+        picks = (rng.integers(0, len(keys), min(TRAIN_BATCH, len(keys))) for _ in range(steps if len(keys) else 0))
+        self.fit((keys[p], target[p], RATE * min(1, 2 * (1 - step / steps))) for step, p in enumerate(picks))
+
+    def flat(self) -> np.ndarray:
+        return np.concatenate([w.ravel() for w in self.weights.values()])
+
+    def set_flat(self, values: np.ndarray) -> None:
+        ends = np.cumsum([w.size for w in self.weights.values()])
+        for (name, w), part in zip(self.weights.items(), np.split(values, ends[:-1]), strict=True):
+            self.weights[name] = part.reshape(w.shape).astype(np.float32)
+
     def log10(self, keys: np.ndarray, target: np.ndarray) -> np.ndarray:
         """log10 probability of each block's targets."""
         out = np.zeros(len(keys))
@@ -235,6 +248,33 @@ def _training_blocks(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary,
         yield pa.RecordBatch.from_pydict({"block": pa.array([b.tobytes() for b in both], pa.binary())})
 
 
+def _learn_all(
+    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, classes: Classes, model: Attention
+) -> Iterator[pa.RecordBatch]:
+    """Train ``model`` once on every block of some texts; its weights times the number of blocks.
+
+    Weights are whole numbers of 1 / ``WEIGHT_UNITS``, so that their sums do not depend on the order.
+    """
+    lattices = Lattices(vocabulary)
+    seen = 0
+
+    def steps() -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
+        nonlocal seen
+        for _, words in _batches(batches):
+            keys, target, _ = blocks(classes.sequence(words, lattices), words.sizes)
+            order = np.random.default_rng(len(keys)).permutation(len(keys))
+            for part in np.array_split(order, -(-len(keys) // TRAIN_BATCH)):
+                yield keys[part], target[part], PASS_RATE
+            seen += len(keys)
+
+    model.fit(steps())
+    if seen:
+        weights = np.rint(model.flat().astype(np.float64) * WEIGHT_UNITS).astype(np.int64)
+        yield pa.RecordBatch.from_pydict({
+            "place": np.arange(len(weights)), "total": weights * seen, "blocks": np.full(len(weights), seen),
+        })
+
+
 def _in_context(
     batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, classes: Classes, model: Attention
 ) -> Iterator[pa.RecordBatch]:
@@ -256,9 +296,10 @@ def _in_context(
 def score_texts(docs: DataFrame, held_out: Column, vocabulary: Vocabulary, train_docs: int = TRAIN_DOCS) -> DataFrame:
     """Log10 probability of every text of ``docs`` (doc_id, text) under the model and under word counts.
 
-    Word counts come from all documents that are not held out, the attention
-    model's weights from about ``train_docs`` of them and at most
-    ``TRAIN_BLOCKS`` blocks. A null text is an empty one, of which only the end
+    Word counts and the attention model's weights come from all documents that
+    are not held out. Training starts on about ``train_docs`` of them and at most
+    ``TRAIN_BLOCKS`` blocks; from there every task goes once over all texts it
+    has, and the mean of their weights is the model. A null text is an empty one, of which only the end
     is scored. Where ``held_out`` is null, the row is neither held out nor
     learned from. Returns row, doc_id, held_out, n_tokens, n_known,
     train_tokens, base_score, score.
@@ -283,6 +324,13 @@ def score_texts(docs: DataFrame, held_out: Column, vocabulary: Vocabulary, train
     model = Attention()
     model.train(table[:, :2 * BLOCK], table[:, 2 * BLOCK:])
 
+    learned = texts.where(learn).select("row", "body").mapInArrow(
+        partial(_learn_all, vocabulary=vocabulary, classes=classes, model=model), "place long, total long, blocks long"
+    )
+    mean = learned.groupBy("place").agg((F.sum("total") / F.sum("blocks")).alias("mean")).orderBy("place").collect()
+    if mean:
+        model.set_flat(np.array([r.mean for r in mean]) / WEIGHT_UNITS)
+
     in_context = texts.select("row", "doc_id", F.coalesce("held_out", F.lit(False)).alias("held_out"), "body").mapInArrow(
         partial(_in_context, vocabulary=vocabulary, classes=classes, model=model),
         "row long, doc_id long, held_out boolean, n_tokens long, context double",

@@ -60,6 +60,13 @@ def test_word_counts_equal_a_plain_count_and_the_model_beats_them(spark, vocabul
     assert gain > 0.05, gain
 
 
+def test_the_model_learns_from_texts_that_it_did_not_start_on(spark, vocabulary):
+    docs = documents(spark, [(i, "red green blue " * 3000, "en", "a", 1, None) for i in range(60)])
+    rows = lm.score_texts(docs, F.lit(False), vocabulary, train_docs=0).collect()
+    untrained = math.log10(1 / lm.CLASSES)
+    assert all(r.score / r.n_tokens > untrained / 2 for r in rows), rows[0]
+
+
 def test_odd_rows(spark, vocabulary):
     rows = lm.score_texts(documents(spark), F.col("doc_id") == 2, vocabulary).collect()
     assert len(rows) == len(ODD)
