@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column
@@ -18,10 +17,12 @@ def fold(value: str | None) -> str | None:
 
 
 @F.pandas_udf(StringType())
-def folded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    """Column form of :func:`fold`; Spark has no Unicode normalisation of its own."""
-    for values in batches:
-        yield values.map(fold, na_action="ignore")
+def folded(values: pd.Series) -> pd.Series:
+    """Column form of :func:`fold`; Spark has no Unicode normalisation of its own.
+
+    It takes a series, not an iterator of them, so that Spark runs all columns of a table in one Python worker a task.
+    """
+    return values.map(fold, na_action="ignore")
 
 
 def only_digits(col: Column) -> Column:

@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from ledgerlake.functions.text import fold
+from ledgerlake.functions.text import fold, folded
 from ledgerlake.operators.duplicates import duplicate_clients
 from ledgerlake.operators.groups import connected_groups
 from ledgerlake.plans import clients
@@ -94,3 +94,10 @@ def test_merging_equals_a_plain_merge(spark, scale, out_dir):
     archived = {r.user_id for r in typed_scan(spark, out_dir, "inactive_users").collect()}
     assert kept.isdisjoint(archived) and kept | archived == {u["user_id"] for u in stored_users}
     assert clients.duplicate_clients(spark, out_dir).count() == 0
+
+
+def test_folded_columns_share_one_python_worker(spark):
+    names = spark.createDataFrame([(" Ana ", "ILIEVA", None)], "first string, last string, mail string")
+    columns = names.select(*[folded(c).alias(c) for c in names.columns])
+    assert columns._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert tuple(columns.first()) == ("ana", "ilieva", None)
