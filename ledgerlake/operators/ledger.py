@@ -104,20 +104,27 @@ def legs_of(cls: DataFrame, bounds: list, busy: list) -> DataFrame:
     live = cls.where(F.col("kind") != "final")
     self_t = F.col("from_account_id") == F.col("to_account_id")
     is_mover = F.col("kind") == "mover"
+    # ``amt`` is the amount tested or credited, ``back`` what a self transfer returns.
     check = live.select(
         F.col("from_account_id").alias("account_id"), "seq", F.lit(True).alias("is_check"),
-        is_mover.alias("is_mover"), "amt",
-        F.when(~is_mover, F.lit(0)).when(self_t, F.col("credit") - F.col("amt"))
-        .otherwise(-F.col("amt")).alias("delta"), F.col("src_stored").alias("stored"),
+        is_mover.alias("is_mover"), "amt", F.when(self_t, F.col("credit")).otherwise(0).alias("back"),
+        F.col("src_stored").alias("stored"),
     )
     credit = live.where(is_mover & ~self_t).select(
         F.col("to_account_id").alias("account_id"), "seq", F.lit(False).alias("is_check"),
-        F.lit(True).alias("is_mover"), F.lit(None).cast("long").alias("amt"),
-        F.col("credit").alias("delta"), F.col("dst_stored").alias("stored"),
+        F.lit(True).alias("is_mover"), F.col("credit").alias("amt"), F.lit(0).cast("long").alias("back"),
+        F.col("dst_stored").alias("stored"),
     )
-    events = with_blocks(check.unionByName(credit), "account_id", "seq", bounds, busy)
+    placed = with_blocks(check.unionByName(credit), "account_id", "seq", bounds, busy)
+    delta = F.when(~F.col("is_check"), F.col("amt")).when(F.col("is_mover"), F.col("back") - F.col("amt")).otherwise(0)
+
+    def moves(rows: DataFrame) -> DataFrame:
+        return rows.withColumns({"delta": delta, "amt": F.when(F.col("is_check"), F.col("amt"))}).drop("back")
+
+    # Shuffled before the sums, or what they add up would travel as columns of its own.
+    events = moves(placed.repartition("account_id", BLOCK))
     moved = {"_low": F.least(F.col("delta"), F.lit(0)), "_high": F.greatest(F.col("delta"), F.lit(0))}
-    legs = add_earlier_blocks(sums_in_block(events, "account_id", "seq", moved), "account_id", moved, busy, events)
+    legs = add_earlier_blocks(sums_in_block(events, "account_id", "seq", moved), "account_id", moved, busy, moves(placed))
     state = (
         F.when(~F.col("is_check"), F.lit(None))
         .when(F.col("stored") + F.col("_low") >= F.col("amt"), F.lit("ok"))
@@ -237,12 +244,11 @@ def settle(requests: DataFrame, accounts: DataFrame, rates: DataFrame) -> Settle
             break
         dirty = pending.join(changed, "seq", "left_semi").select("account_id").distinct()
 
-    flags = legs.where("is_check").select(F.col("seq").alias("_fseq"), F.col("state").alias("_state"))
-    out = cls.join(flags, cls["seq"] == flags["_fseq"], "left")
-    d = decided.select(F.col("seq").alias("_dseq"), F.col("ok").alias("_dok"))
-    out = out.join(d, out["seq"] == d["_dseq"], "left")
-    funded = (F.col("_state") == "ok") | ((F.col("_state") == "open") & F.col("_dok"))
-    funded = F.coalesce(funded, F.lit(False))
+    # Every other check is covered, so only the refused ones are joined.
+    refused = legs.where("is_check and state = 'bad'").select("seq").unionByName(decided.where("not ok").select("seq"))
+    refused = refused.select(F.col("seq").alias("_refused"))
+    out = cls.join(refused, cls["seq"] == refused["_refused"], "left")
+    funded = F.col("_refused").isNull()
     accepted = (F.col("kind") == "mover") & funded
     code = (
         F.when(F.col("kind") == "final", F.col("final_code"))

@@ -4,6 +4,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
+from ledgerlake.operators.ledger import legs_of
 from ledgerlake.plans import transfers
 from ledgerlake.sources.tables import typed_scan
 from tests import models
@@ -83,3 +84,10 @@ def test_corrections_equal_a_second_look_at_every_transfer(spark, scale, replays
     after = {r.account_id: r.balance for r in typed_scan(spark, out_dir, "accounts").collect()}
     assert after == {k: Decimal(v) / 100 for k, v in balances.items()}
     assert typed_scan(spark, out_dir, "exchange_rates").dropDuplicates(["currency_from", "currency_to", "effective_date"]).count() == len(stored)
+
+
+def test_legs_are_shuffled_before_their_sums_are_made(spark):
+    columns = "seq long, from_account_id long, to_account_id long, kind string, amt long, credit long, src_stored long, dst_stored long"
+    plan = legs_of(spark.createDataFrame([], columns), [5], [])._jdf.queryExecution().optimizedPlan().toString()
+    after, before = plan.split("RepartitionByExpression")
+    assert "least(" in after and "least(" not in before
