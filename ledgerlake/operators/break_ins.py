@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.fx import MAX_BROADCAST_ROWS, bounded_broadcast
 from ledgerlake.operators.ledger import Settlement
 from ledgerlake.operators.prefix import sums_before
 from ledgerlake.operators.users import password_matches
@@ -56,19 +57,24 @@ def trace_stolen_funds(exposed: DataFrame, accounts: DataFrame, settlement: Sett
     moves = materialize(settlement.decisions.where("accepted and amt > 0 and from_account_id != to_account_id").select(
         "seq", "ts", F.col("from_account_id").alias("source"), F.col("to_account_id").alias("target"), "credit"
     ), "moves")
-    opened = accounts.join(exposed, "client_id").select(F.col("account_id").alias("source"), "exposed_at")
-    traced = moves.join(opened, "source").where("ts >= exposed_at").select(*moves.columns)
-    first = materialize(traced.groupBy("target").agg(F.min("seq").alias("first_seq")), "reached")
+    opened = materialize(accounts.join(exposed, "client_id").select(F.col("account_id").alias("source"), "exposed_at"), "opened")
+    taken = moves.join(bounded_broadcast(opened), "source").where("ts >= exposed_at")
+    first = materialize(taken.groupBy("target").agg(F.min("seq").alias("first_seq")), "reached")
     new = first
-    while new.limit(1).count():
+    while found := new.count():
         since = new.select(F.col("target").alias("source"), F.col("first_seq").alias("_since"))
+        if found <= MAX_BROADCAST_ROWS:
+            since = F.broadcast(since)  # or every pass would shuffle all transfers
         further = moves.join(since, "source").where("seq > _since").groupBy("target").agg(F.min("seq").alias("_seq"))
         known = further.join(first, "target", "left").where("first_seq is null or _seq < first_seq")
         new = materialize(known.select("target", F.col("_seq").alias("first_seq")), "reached")
         first = materialize(first.unionByName(new).groupBy("target").agg(F.min("first_seq").alias("first_seq")), "reached")
     reached = first.select(F.col("target").alias("source"), F.col("first_seq").alias("_since"))
-    onward = moves.join(reached, "source").where("seq > _since").select(*moves.columns)
-    return traced.unionByName(onward).dropDuplicates(["seq"]).groupBy(F.col("target").alias("account_id")).agg(
+    tainted = opened.unionByName(reached, allowMissingColumns=True).groupBy("source").agg(
+        F.min("exposed_at").alias("exposed_at"), F.min("_since").alias("_since")
+    )
+    stolen = moves.join(bounded_broadcast(tainted), "source").where("ts >= exposed_at or seq > _since")
+    return stolen.groupBy(F.col("target").alias("account_id")).agg(
         F.min("seq").alias("first_seq"), F.count("*").alias("transfers"),
         (F.sum("credit").cast("decimal(38,0)") / 100).cast("decimal(25,2)").alias("received"),
     )

@@ -1,12 +1,14 @@
+import datetime as dt
 import os
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-from ledgerlake.operators.ledger import legs_of
+from ledgerlake.operators.break_ins import trace_stolen_funds
+from ledgerlake.operators.ledger import Settlement, legs_of
 from ledgerlake.plans import transfers
-from ledgerlake.sources.tables import typed_scan
+from ledgerlake.sources.tables import materialize, typed_scan
 from tests import models
 from tests.conftest import sf_dir
 
@@ -91,3 +93,25 @@ def test_legs_are_shuffled_before_their_sums_are_made(spark):
     plan = legs_of(spark.createDataFrame([], columns), [5], [])._jdf.queryExecution().optimizedPlan().toString()
     after, before = plan.split("RepartitionByExpression")
     assert "least(" in after and "least(" not in before
+
+
+def test_stolen_money_is_followed_without_shuffling_all_transfers(spark):
+    day = dt.datetime(2024, 1, 1)
+    # seq, source, target: account 1 is taken over, 2 passes money on after it got some, 3 returns it
+    decisions = [(s, day, a, b, True, 100, 100) for s, a, b in [(1, 2, 4), (2, 1, 2), (3, 2, 3), (4, 3, 1), (5, 1, 2)]]
+    decisions = materialize(spark.createDataFrame(
+        decisions, "seq long, ts timestamp, from_account_id long, to_account_id long, accepted boolean, amt long, credit long"
+    ))
+    accounts = spark.createDataFrame([(a, a) for a in range(1, 5)], "account_id long, client_id long")
+    exposed = spark.createDataFrame([(1, day)], "client_id long, exposed_at timestamp")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = trace_stolen_funds(exposed, accounts, Settlement(decisions))
+        assert "BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r.account_id, r.first_seq, r.transfers, int(r.received)) for r in found.collect()) == [
+            (1, 4, 1, 1), (2, 2, 2, 2), (3, 3, 1, 1),
+        ]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
