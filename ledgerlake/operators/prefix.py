@@ -29,16 +29,16 @@ def block_bounds(df: DataFrame, order_col: str, num_blocks: int) -> list:
 def block_of(order_col: str, bounds: list) -> Column:
     """Number of bounds at or below ``order_col``: its block index.
 
-    The bounds are searched by halves, so the expression stays shallow however
-    many blocks there are.
+    The bounds are searched by halves in a constant array, so the expression is
+    as short for thousands of blocks as for a few.
     """
-    def search(low: int, high: int) -> Column:
-        if low == high:
-            return F.lit(low)
-        mid = (low + high) // 2
-        return F.when(F.col(order_col) >= F.lit(bounds[mid]), search(mid + 1, high)).otherwise(search(low, mid))
-
-    return search(0, len(bounds))
+    if not bounds:
+        return F.lit(0)
+    table = F.array(*[F.lit(b) for b in bounds])
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(bounds).bit_length()))])
+    return F.aggregate(
+        steps, F.lit(0), lambda at, step: F.when(F.get(table, at + step - 1) <= F.col(order_col), at + step).otherwise(at)
+    )
 
 
 def busy_keys(df: DataFrame, *keys: str) -> list:
@@ -50,6 +50,14 @@ def busy_keys(df: DataFrame, *keys: str) -> list:
     return sorted({v for values in found for v in values or [] if v is not None})
 
 
+def confirmed_busy(df: DataFrame, found: list, share: float, *keys: str) -> list:
+    """Those of the values ``found`` that hold more than ``share`` of the rows in one of the columns ``keys``."""
+    counts = [F.struct(F.lit(k).alias("of"), F.col(k).alias("value")) for k in keys]
+    held = df.select(F.explode(F.array(*counts)).alias("key")).where(F.col("key.value").isin(found)).groupBy("key").count()
+    least = share * df.count()
+    return sorted({r["key"]["value"] for r in held.where(F.col("count") > least).collect()})
+
+
 def with_blocks(df: DataFrame, key: str, order_col: str, bounds: list, busy: list) -> DataFrame:
     """Add each row's block: 0 for all rows of a key that is not in ``busy``."""
     block = F.when(F.col(key).isin(busy), block_of(order_col, bounds)).otherwise(0)

@@ -26,9 +26,8 @@ def close_bank_period(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
     Until then the period before stays the latest. Returns each client with its
     tier, accounts, home-currency total and online user.
     """
-    attempts, changes, transfers = (
-        distinct_requests(f) for f in load(spark, feed_dir or tables_dir, "login_attempts", "change_requests", "transfer_requests")
-    )
+    attempts, changes, transfers = load(spark, feed_dir or tables_dir, "login_attempts", "change_requests", "transfer_requests")
+    attempts, changes = distinct_requests(attempts), distinct_requests(changes)
     tables = dict(zip(BATCH_TABLES, load(spark, tables_dir, *BATCH_TABLES)))
     period = new_period(output_dir(spark, out_dir, "close_bank_period"), to_datetime(as_of))
 

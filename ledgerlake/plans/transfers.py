@@ -9,14 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import changes, ledger, tiers
-from ledgerlake.plans.common import DEFAULT_AS_OF, distinct_requests, load, requests_of_kind
+from ledgerlake.plans.common import DEFAULT_AS_OF, load, requests_of_kind
 from ledgerlake.sources.schemas import HOME_CURRENCY, VIP_THRESHOLD
 from ledgerlake.sources.tables import append_rows, materialize, output_dir, table_path, write_table
 
 
 def _settle(spark: SparkSession, tables_dir: str):
     reqs, accounts, rates = load(spark, tables_dir, "transfer_requests", "accounts", "exchange_rates")
-    return ledger.settle(distinct_requests(reqs), accounts, rates), accounts, rates
+    return ledger.settle(reqs, accounts, rates), accounts, rates
 
 
 def _add_to_log(s: ledger.Settlement, tables_dir: str, out_dir: str) -> DataFrame:

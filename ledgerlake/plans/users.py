@@ -49,7 +49,7 @@ def trace_stolen_funds(spark: SparkSession, tables_dir: str, min_failures: int =
         spark, tables_dir, "bank_users", "login_attempts", "accounts", "transfer_requests", "exchange_rates"
     )
     exposed = break_ins.takeovers(users, distinct_requests(attempts), min_failures)
-    return break_ins.trace_stolen_funds(exposed, accounts, ledger.settle(distinct_requests(requests), accounts, rates))
+    return break_ins.trace_stolen_funds(exposed, accounts, ledger.settle(requests, accounts, rates))
 
 
 def change_passwords(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -174,3 +174,27 @@ def test_archive_cutoff_is_strict_and_keeps_never_logged_in(spark):
     res = users.archive_inactive_users(stored, as_of)
     assert {r.user_id for r in res.archived.collect()} == {2}
     assert {r.user_id for r in res.users.collect()} == {1, 3}
+
+
+def test_copies_of_a_request_settle_once(spark):
+    requests = [transfer(1, 1, 2, "60"), transfer(2, 2, 1, "5"), transfer(3, 1, 2, "45"), transfer(4, None, 2, "1")]
+    s = ledger.settle(table(spark, "transfer_requests", requests * 3),
+                      table(spark, "accounts", [account(1, 1, "100"), account(2, 2, "0")]), table(spark, "exchange_rates", []))
+    decided = sorted((r.seq, r.accepted, r.error_code) for r in ledger.decisions_view(s).collect())
+    assert decided == [(1, True, None), (2, True, None), (3, True, None), (4, False, -20001)]
+
+
+def test_requests_meet_their_account_in_place(spark, capsys):
+    """Requests travel to their target and to their source; after that only credits do."""
+    requests = table(spark, "transfer_requests", [transfer(1, 1, 2, "60")])
+    accounts, rates = table(spark, "accounts", [account(1, 1, "100"), account(2, 2, "0")]), table(spark, "exchange_rates", [])
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        capsys.readouterr()
+        ledger.legs_of(ledger.classify(requests, accounts, rates, [], []), [], []).explain()
+    finally:
+        spark.conf.set(limit, before)
+    plan = capsys.readouterr().out.splitlines()
+    assert not any("Exchange" in line for line in plan[:next(i for i, line in enumerate(plan) if "Union" in line)])
