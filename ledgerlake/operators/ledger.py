@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerlake.operators import fx
-from ledgerlake.operators.ids import assign_ids, high_water_mark
+from ledgerlake.operators.ids import high_water_mark, number_stored
 from ledgerlake.operators.prefix import (
     BLOCK, BUSY_SHARE, add_earlier_blocks, block_bounds, busy_keys, confirmed_busy, sums_in_block, with_blocks,
 )
@@ -324,7 +324,7 @@ def log_rows(s: Settlement, transaction_high_water: int) -> DataFrame:
         F.col("ts").alias("transaction_date"),
     )
     cols = [f.name for f in SCHEMAS["account_transactions"].fields]
-    return assign_ids(acc, "seq", transaction_high_water, "transaction_id").select(*cols)
+    return number_stored(acc, "seq", transaction_high_water, "transaction_id").select(*cols)
 
 
 def rejects_view(s: Settlement) -> DataFrame:
