@@ -13,7 +13,7 @@ refusal and one global loop does not scale. The job instead:
    ones split into seq blocks so that they spread over many tasks); most
    checks are decided by these bounds alone;
 3. solves the remaining checks by iterating to a fixed point: per account,
-   the legs between two undecided checks are summed with a grouped
+   the credits between two undecided checks are summed with a grouped
    aggregate (partial aggregation, so a busy account is no hot spot), and a
    fold over the account's undecided checks, streamed in account order
    through ``mapInPandas``, decides them, taking incoming credits from the
