@@ -3,7 +3,8 @@
 The model predicts the subword that each word starts with from those of the
 words before it; which of the words with that start follows is left to their
 counts in the whole training corpus. Subwords beyond the most frequent ones
-share one class. The model sees a text in blocks: each block attends to itself,
+share one class. A class is predicted in two steps, its group and then its place
+in the group, so that a token needs 32 probabilities instead of 256. The model sees a text in blocks: each block attends to itself,
 causally, and to the block before, so that the windows overlap and every token
 is scored once, with at least a block of context.
 """
@@ -26,13 +27,14 @@ from ledgerlake.llm.subwords import MODEL_FILE, Lattices, Vocabulary, read_vocab
 from ledgerlake.sources.tables import materialize
 
 CLASSES = 256
+GROUP = 16  # classes in a group, and groups
 OTHER, END, BLANK = CLASSES - 2, CLASSES - 1, CLASSES  # BLANK fills up blocks
 BLOCK = 32
 WIDTH = 32
 TRAIN_DOCS = 2_000
 TRAIN_BLOCKS = 20_000
 STEPS = 300
-BATCH_BLOCKS = 32
+BATCH_BLOCKS = 64
 TRAIN_BATCH = 128
 BATCH_BYTES = 4 << 20
 RATE = 0.01
@@ -152,6 +154,23 @@ def blocks(classes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.hstack((earlier, own)), target, np.repeat(np.arange(len(sizes)), counts)
 
 
+def sorted_targets(target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all real targets in order of their class, and these classes."""
+    order = np.argsort(target.astype(np.int16), axis=None, kind="stable")
+    wanted = target.ravel()[order]
+    real = np.searchsorted(wanted, BLANK)
+    return order[:real], wanted[:real]
+
+
+def sums_by_class(classes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The sum of the rows of each class, BLANK included."""
+    order = np.argsort(classes.astype(np.int16), axis=None, kind="stable")
+    found, first = np.unique(classes.ravel()[order], return_index=True)
+    out = np.zeros((CLASSES + 1, rows.shape[1]), rows.dtype)
+    out[found] = np.add.reduceat(rows[order], first)
+    return out
+
+
 class Attention:
     """One head of masked attention and a direct path from the last token, trained with Adam."""
 
@@ -161,47 +180,71 @@ class Attention:
         self.weights = {
             "embed": draw(CLASSES + 1, WIDTH), "query": draw(WIDTH, WIDTH), "key": draw(WIDTH, WIDTH),
             "value": draw(WIDTH, WIDTH), "direct": draw(WIDTH, WIDTH), "near": np.zeros(2 * BLOCK, np.float32),
-            "out": draw(WIDTH, CLASSES), "bias": np.zeros(CLASSES, np.float32),
+            "group": draw(WIDTH, GROUP), "group_bias": np.zeros(GROUP, np.float32),
+            "place": draw(GROUP, WIDTH, GROUP), "place_bias": np.zeros((GROUP, GROUP), np.float32),
         }
 
     def forward(self, keys: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Scores (block, token, class) and what the gradient needs."""
+        """What is known at each token of the next one (block, token, WIDTH), and what the gradient needs.
+
+        There are few classes, so each is projected once and tokens look the results up.
+        """
         w = self.weights
-        x = w["embed"][keys]
-        own = x[:, BLOCK:]
-        q, k, v = own @ (w["query"] / np.float32(np.sqrt(WIDTH))), x @ w["key"], x @ w["value"]
+        own, embed = keys[:, BLOCK:], w["embed"]
+        q, k = (embed @ (w["query"] / np.float32(np.sqrt(WIDTH))))[own], (embed @ w["key"])[keys]
+        v, direct = (embed @ w["value"])[keys], (embed @ w["direct"])[own]
         a = q @ k.transpose(0, 2, 1)
         a += w["near"][DISTANCE]
         np.exp(np.minimum(a, LARGEST, out=a), out=a)
         a *= NOT_YET & (keys != BLANK)[:, None]
         a /= a.sum(axis=2, keepdims=True) + np.float32(1e-30)  # a blank token sees nothing
-        z = np.tanh(a @ v + own @ w["direct"])
-        scores = z.reshape(-1, WIDTH) @ w["out"]
-        scores += w["bias"]
-        return np.minimum(scores, LARGEST, out=scores).reshape(len(keys), BLOCK, CLASSES), x, q, k, v, a, z
+        direct += a @ v
+        return np.tanh(direct, out=direct), q, k, v, a
+
+    def predict(self, z: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[slice]]:
+        """Probabilities of all groups, and of all places in the target's group, for rows sorted by target."""
+        w = self.weights
+        ends = np.searchsorted(target, np.arange(0, CLASSES + 1, GROUP))
+        parts = [slice(*e) for e in zip(ends[:-1], ends[1:], strict=True)]
+        group, place = z @ w["group"] + w["group_bias"], np.empty((len(z), GROUP), z.dtype)
+        for i, part in enumerate(parts):
+            place[part] = z[part] @ w["place"][i] + w["place_bias"][i]
+        for p in (group, place):
+            np.exp(np.minimum(p, LARGEST, out=p), out=p)
+            p /= p.sum(axis=1, keepdims=True)
+        return group, place, parts
 
     def gradient(self, keys: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
         w, root = self.weights, np.float32(np.sqrt(WIDTH))
-        scores, x, q, k, v, a, z = self.forward(keys)
+        z, q, k, v, a = self.forward(keys)
         flat = lambda m: m.reshape(-1, m.shape[-1])
-        real = target != BLANK
-        d = np.exp(scores)
-        d /= d.sum(axis=2, keepdims=True)
-        d[*np.nonzero(real), target[real]] -= 1
-        d *= real[..., None] / np.float32(max(1, real.sum()))
-        g = {"out": flat(z).T @ flat(d), "bias": flat(d).sum(axis=0)}
-        dh = (d @ w["out"].T) * (1 - z * z)
-        own = x[:, BLOCK:]
-        g["direct"] = flat(own).T @ flat(dh)
+        order, wanted = sorted_targets(target)
+        known = flat(z)[order]
+        group, place, parts = self.predict(known, wanted)
+        row = np.arange(len(order))
+        for p, right in ((group, wanted // GROUP), (place, wanted % GROUP)):
+            p[row, right] -= 1
+            p /= np.float32(max(1, len(order)))
+        g = {"group": known.T @ group, "group_bias": group.sum(axis=0)}
+        g["place"] = np.stack([known[part].T @ place[part] for part in parts])
+        g["place_bias"] = np.stack([place[part].sum(axis=0) for part in parts])
+        dz = group @ w["group"].T
+        for i, part in enumerate(parts):
+            dz[part] += place[part] @ w["place"][i].T
+        dh = np.zeros_like(z)
+        flat(dh)[order] = dz * (1 - known * known)
         da = dh @ v.transpose(0, 2, 1)
         ds = a * (da - (da * a).sum(axis=2, keepdims=True))
         g["near"] = np.bincount(DISTANCE.ravel(), ds.sum(axis=0).ravel(), 2 * BLOCK).astype(np.float32)
-        dq, dk, dv = ds @ k / root, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dh
-        g["query"], g["key"], g["value"] = flat(own).T @ flat(dq), flat(x).T @ flat(dk), flat(x).T @ flat(dv)
-        dx = dk @ w["key"].T + dv @ w["value"].T
-        dx[:, BLOCK:] += dh @ w["direct"].T + dq @ w["query"].T
         g["embed"] = np.zeros_like(w["embed"])
-        np.add.at(g["embed"], keys.ravel(), flat(dx))
+        heads = np.ascontiguousarray(keys[:, BLOCK:])
+        for name, seen, parts in (
+            ("query", heads, ds @ k / root), ("direct", heads, dh), ("key", keys, ds.transpose(0, 2, 1) @ q),
+            ("value", keys, a.transpose(0, 2, 1) @ dh),
+        ):
+            total = sums_by_class(seen, flat(parts))
+            g[name] = w["embed"].T @ total
+            g["embed"] += total @ w[name].T
         return g
 
     def fit(self, batches: Iterable[tuple[np.ndarray, np.ndarray, float]]) -> None:
@@ -232,11 +275,11 @@ class Attention:
         out = np.zeros(len(keys))
         for low in range(0, len(keys), BATCH_BLOCKS):
             part = slice(low, low + BATCH_BLOCKS)
-            scores = self.forward(keys[part])[0]
-            real = target[part] != BLANK
-            found = np.take_along_axis(scores, np.where(real, target[part], 0)[..., None], axis=2)[..., 0]
-            found = found - np.log(np.exp(scores, out=scores).sum(axis=2))
-            out[part] = np.where(real, found, 0).sum(axis=1, dtype=np.float64) / np.log(10)
+            order, wanted = sorted_targets(target[part])
+            group, place, _ = self.predict(self.forward(keys[part])[0].reshape(-1, WIDTH)[order], wanted)
+            row = np.arange(len(order))
+            found = np.log10(group[row, wanted // GROUP]) + np.log10(place[row, wanted % GROUP])
+            out[part] = np.bincount(order // BLOCK, found, len(out[part]))
         return out
 
 

@@ -34,6 +34,17 @@ def test_gradient_equals_differences():
         w[at] += 1e-4
 
 
+def test_probabilities_of_all_classes_add_up_to_one():
+    keys, _, _ = lm.blocks(np.arange(20) * 7, np.array([20]))
+    target = np.full((lm.CLASSES, lm.BLOCK), lm.BLANK)
+    target[:, 9] = np.arange(lm.CLASSES)
+    model = lm.Attention()
+    found = model.log10(np.repeat(keys, lm.CLASSES, axis=0), target)
+    assert np.ptp(found) > 0.1 and (10 ** found).sum() == pytest.approx(1, abs=1e-4)
+    group, place, _ = model.predict(np.ones((lm.CLASSES, lm.WIDTH), np.float32), np.arange(lm.CLASSES))
+    assert group.shape[1] + place.shape[1] == 32  # of 256
+
+
 def test_a_token_never_sees_later_ones():
     model = lm.Attention()
     keys, _, _ = lm.blocks(np.arange(100), np.array([100]))
