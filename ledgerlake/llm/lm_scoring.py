@@ -4,9 +4,10 @@ The model predicts the subword that each word starts with from those of the
 words before it; which of the words with that start follows is left to their
 counts in the whole training corpus. Subwords beyond the most frequent ones
 share one class. A class is predicted in two steps, its group and then its place
-in the group, so that a token needs 32 probabilities instead of 256. The model sees a text in blocks: each block attends to itself,
-causally, and to the block before, so that the windows overlap and every token
-is scored once, with at least a block of context.
+in the group, so that a token needs 32 probabilities instead of 256. The model
+sees a text in blocks: each block attends to itself, causally, and to the block
+before, so that the windows overlap and every token is scored once, with at
+least a block of context.
 """
 
 from __future__ import annotations
